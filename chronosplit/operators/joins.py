@@ -1,0 +1,30 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we are willing to ship whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join.
+
+    Meant for dimension tables (races, events, course points) whose count is a
+    cheap metadata-backed scan.  Aggregates derived from large tables are left
+    to adaptive execution, which converts a join to a broadcast at run time
+    when the measured shuffle output is small.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_bounded(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows is small.
+
+    The bound comes from the caller, for example "one row per race and model
+    checkpoint", which is fixed by the size of a dimension table.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df
