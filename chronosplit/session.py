@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -50,11 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root folder of the lake tables the jobs write."""
+    """Root folder of the lake tables the jobs write.
+
+    Stable across applications (streaming jobs resume from progress kept
+    there): the ``chronosplit.lake.dir`` setting, else ``chronosplit-lake``
+    under the configured ``spark.checkpoint.dir`` (not the per-application
+    subfolder Spark creates inside it).
+    """
     root = spark.conf.get(LAKE_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/chronosplit-lake"
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/chronosplit-lake"
 
 
 def lake_path(spark: SparkSession, *parts: str) -> str:

@@ -43,16 +43,42 @@ def csv_read_schema(schema: T.StructType) -> T.StructType:
         for f in schema.fields])
 
 
-def write_csv_gzip(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = (flatten_for_csv(df).write.mode("overwrite")
-              .option("header", True).option("compression", "gzip"))
+# Text is kept exactly: no trimming, and instants with microseconds and offset.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              compression: str | None = None, null_value: str | None = None) -> None:
+    """Headed CSV.  ``null_value`` marks nulls so they stay distinct from empty text."""
+    writer = flatten_for_csv(df).write.mode("overwrite").options(**CSV_OPTIONS)
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+# Null marker of the table exports (empty text stays empty text).
+EXPORT_NULL = "\\N"
+
+
+def write_csv_gzip(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   null_value: str | None = EXPORT_NULL) -> None:
+    write_csv(df, path, partition_by, "gzip", null_value)
+
+
+def read_csv(spark, path: str, schema: T.StructType, null_value: str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
