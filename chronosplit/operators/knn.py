@@ -42,7 +42,8 @@ def _split_value(prefix: str, splits) -> F.Column:
 
 def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPLITS,
                    donor_block_rows: int = DONOR_BLOCK_ROWS,
-                   receiver_block_rows: int = RECEIVER_BLOCK_ROWS) -> DataFrame:
+                   receiver_block_rows: int = RECEIVER_BLOCK_ROWS,
+                   match_cols: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` nearest donors of every cell.
 
     ``matrix``: participation key plus one (standardised) column per checkpoint,
@@ -50,34 +51,39 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
     ``split`` of the cells to fill.  Returns the cell key, ``rank`` (1-based),
     the donor key, ``distance`` and ``donor_value`` (the donor's value at the
     cell's checkpoint).
+
+    ``match_cols`` restricts the candidates: a donor is considered for a cell
+    only when these columns are equal on both sides (the cell side may list
+    several values through repeated rows).  Empty means every row of the race.
     """
     p = len(splits)
     vec = [F.col(f"`{s}`") for s in splits]
-    receivers = cells.select(*PARTICIPATION, "split").join(
+    receivers = cells.select(*PARTICIPATION, "split", *match_cols).join(
         matrix.select(*PARTICIPATION, *[v.alias(f"r_{s}") for v, s in zip(vec, splits)]),
         list(PARTICIPATION))
 
-    d_counts = matrix.groupBy("race_id").agg(F.count(F.lit(1)).alias("_nd"))
-    r_counts = receivers.groupBy("race_id").agg(F.count(F.lit(1)).alias("_nr"))
-    blocks = d_counts.join(r_counts, "race_id").select(
-        "race_id",
+    group = ["race_id", *match_cols]
+    d_counts = matrix.groupBy(*group).agg(F.count(F.lit(1)).alias("_nd"))
+    r_counts = receivers.groupBy(*group).agg(F.count(F.lit(1)).alias("_nr"))
+    blocks = d_counts.join(r_counts, group).select(
+        *group,
         F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(donor_block_rows))).cast("int").alias("_bd"),
         F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(receiver_block_rows))).cast("int").alias("_br"))
 
-    donors = (matrix.join(blocks, "race_id")
-              .select(F.col("race_id"),
+    donors = (matrix.join(blocks, group)
+              .select(*group,
                       F.col("athlete_id").alias("donor_athlete_id"),
                       F.col("race_id").alias("donor_race_id"),
                       F.col("event_id").alias("donor_event_id"),
                       *[v.alias(f"d_{s}") for v, s in zip(vec, splits)],
                       F.pmod(F.xxhash64("athlete_id", "event_id"), F.col("_bd")).cast("int").alias("_db"),
                       F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_rb")))
-    recv = (receivers.join(blocks, "race_id")
-            .select(*PARTICIPATION, "split", *[F.col(f"r_{s}") for s in splits],
+    recv = (receivers.join(blocks, group)
+            .select(*PARTICIPATION, *match_cols, "split", *[F.col(f"r_{s}") for s in splits],
                     F.pmod(F.xxhash64("athlete_id", "event_id", "split"), F.col("_br")).cast("int").alias("_rb"),
                     F.explode(F.sequence(F.lit(0), F.col("_bd") - 1)).alias("_db")))
 
-    pairs = recv.join(donors, ["race_id", "_rb", "_db"]).where(
+    pairs = recv.join(donors, [*group, "_rb", "_db"]).where(
         (F.col("donor_athlete_id") != F.col("athlete_id"))
         | (F.col("donor_event_id") != F.col("event_id")))
     both = [F.col(f"r_{s}").isNotNull() & F.col(f"d_{s}").isNotNull() for s in splits]
@@ -148,3 +154,37 @@ def impute_cells(matrix: DataFrame, cells: DataFrame, settings: list[tuple[int,
             .join(split_means(matrix, splits), ["race_id", "split"], "left")
             .select(*PARTICIPATION, "split", "k", "weights",
                     F.coalesce("imputed_z", "fallback_z").alias("imputed_z")))
+
+
+def pace_bands(matrix: DataFrame, band_rows: int, splits=MODEL_SPLITS) -> DataFrame:
+    """Band of every row along its mean standardised value (an overall pace index).
+
+    Rows of a race are ranked by the index (a bucketed rank, so a large race is
+    ranked by many tasks) and cut into bands of ``band_rows`` rows.
+    """
+    from chronosplit.operators.ranking import bucketed_rank
+
+    vals = F.array_compact(F.array(*[F.col(f"`{s}`") for s in splits]))
+    pace = F.aggregate(vals, F.lit(0.0), lambda a, x: a + x) / F.size(vals)
+    rows = matrix.select(*PARTICIPATION, F.coalesce(pace, F.lit(0.0)).alias("_pace"))
+    ranked = bucketed_rank(rows, ["race_id"], [F.col("_pace"), F.col("athlete_id"), F.col("event_id")],
+                           F.floor(F.col("_pace") * 50), name="_r", method="row_number")
+    return ranked.select(*PARTICIPATION, ((F.col("_r") - 1) / F.lit(band_rows)).cast("int").alias("_band"))
+
+
+def approximate_donors(matrix: DataFrame, cells: DataFrame, k: int, band_rows: int = 500,
+                       reach: int = 1, splits=MODEL_SPLITS) -> DataFrame:
+    """Nearest donors searched only among rows of similar overall pace.
+
+    Each cell looks in its own pace band and ``reach`` bands on either side, so
+    the work per cell is bounded by ``(2 * reach + 1) * band_rows`` candidates
+    however large the race.  Segment times of one runner are strongly
+    correlated, so the true neighbours almost always share the band.
+    """
+    bands = pace_bands(matrix, band_rows, splits)
+    donors = matrix.join(bands, list(PARTICIPATION))
+    offsets = F.sequence(F.lit(-reach), F.lit(reach))
+    cells_b = (cells.join(bands, list(PARTICIPATION))
+               .select(*PARTICIPATION, "split",
+                       F.explode(F.transform(offsets, lambda o: F.col("_band") + o)).alias("_band")))
+    return nearest_donors(donors, cells_b, k, splits, match_cols=("_band",))

@@ -314,3 +314,20 @@ def run_filled_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Spread each race over several writers so a dominant race is not one task.
     spread = long.repartition(F.col("race_id"), F.pmod(F.xxhash64("athlete_id"), F.lit(16)))
     return publish(spread, lake_path(spark, "filled_segment_times"), partition_by=["race_id"])
+
+
+def run_approx_knn_impute(spark: SparkSession, tables_dir: str, k: int = 5,
+                          band_rows: int = 500) -> DataFrame:
+    """Masked-cell evaluation with neighbours searched only within nearby pace bands.
+
+    Same mask, scaler and setting (k = 5, distance weights) as the exact
+    evaluation; the candidate donors of a cell are the rows in its own and the
+    adjacent pace bands, which bounds the work per cell for races too large for
+    an exhaustive search.
+    """
+    md = build_model_data(spark, tables_dir)
+    m = hide_cells(md)
+    neighbours = knn.approximate_donors(m.masked, m.cells, k, band_rows)
+    evals = evaluate(md, m, [(k, "distance")], neighbours)
+    return evals.groupBy("race_id").agg(F.count(F.lit(1)).alias("n_masked"),
+                                        F.avg("abs_error_sec").alias("mae_seconds"))

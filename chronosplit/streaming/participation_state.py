@@ -1,0 +1,112 @@
+"""Per-participation state: the current reading of every checkpoint.
+
+``applyInPandasWithState`` keeps, per (athlete_id, race_id, event_id), the
+latest reading of each checkpoint (latest ``ingested_at``, ties to the larger
+``reading_id``) in the state store.  When readings of a participation arrive,
+late ones and re-sent corrections included, the state is merged and the
+participation's derived rows are emitted again with a higher ``version``; the
+latest version per participation is the live result.  State per key is bounded
+by the course length.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from chronosplit.config import PARTICIPATION, START_SPLIT
+
+STATE_SCHEMA = "readings string, version long"
+
+
+def _merge_state(emit):
+    """Wrap ``emit(key, current_pdf) -> pdf`` into a stateful pandas function."""
+    def fn(key, pdfs, state):
+        import json
+
+        import pandas as pd
+
+        cols = ["split", "reading_id", "ingested_us", "netTime", "position"]
+        frames = []
+        version = 0
+        if state.exists:
+            stored, version = state.get
+            frames.append(pd.DataFrame(json.loads(stored), columns=cols))
+        for pdf in pdfs:
+            new = pd.DataFrame({
+                "split": pdf["split"],
+                "reading_id": pdf["reading_id"].astype("int64"),
+                "ingested_us": pd.to_datetime(pdf["ingested_at"]).astype("int64") // 1000,
+                "netTime": pdf["netTime"].astype("Int64"),
+                "position": pdf["position"].astype("Int64") if "position" in pdf else pd.NA,
+            })
+            frames.append(new[cols])
+        allr = pd.concat(frames, ignore_index=True)
+        allr = (allr.sort_values(["split", "ingested_us", "reading_id"])
+                .drop_duplicates("split", keep="last").reset_index(drop=True))
+        records = [
+            [r.split, int(r.reading_id), int(r.ingested_us),
+             None if pd.isna(r.netTime) else int(r.netTime),
+             None if pd.isna(r.position) else int(r.position)]
+            for r in allr.itertuples(index=False)]
+        version += 1
+        state.update((json.dumps(records), version))
+        out = emit(key, allr)
+        out["version"] = version
+        yield out
+    return fn
+
+
+def segments_emitter(start_split: str = START_SPLIT):
+    """Segment rows of a participation from its current readings (net-time order)."""
+    def emit(key, cur):
+        import numpy as np
+        import pandas as pd
+
+        cur = cur.assign(_null=cur["netTime"].isna()).sort_values(
+            ["_null", "netTime", "split"], kind="mergesort").reset_index(drop=True)
+        net = cur["netTime"].astype("float64") / 1000.0
+        prev_net = net.shift(1)
+        seg = net - prev_net
+        seg.iloc[0:1] = net.iloc[0:1]
+        seg = seg.where(cur["split"] != start_split, 0.0)
+        return pd.DataFrame({
+            "reading_id": cur["reading_id"].astype("int64"),
+            "athlete_id": key[0], "race_id": key[1], "event_id": key[2],
+            "split": cur["split"], "net_sec": net,
+            "prev_split": cur["split"].shift(1).where(pd.Series(np.arange(len(cur)) > 0)),
+            "time_split_sec": seg})
+    return emit
+
+
+SEGMENT_OUT = ("reading_id long, athlete_id string, race_id string, event_id string, split string, "
+               "net_sec double, prev_split string, time_split_sec double, version long")
+
+
+def furthest_emitter():
+    """The furthest course checkpoint with a net time among the current readings."""
+    def emit(key, cur):
+        import pandas as pd
+
+        on = cur[cur["netTime"].notna() & cur["position"].notna()]
+        if on.empty:
+            return pd.DataFrame({"athlete_id": [key[0]], "race_id": [key[1]], "event_id": [key[2]],
+                                 "last_split": [None], "last_position": [None], "net_sec": [None]})
+        top = on.sort_values("position").iloc[-1]
+        return pd.DataFrame({"athlete_id": [key[0]], "race_id": [key[1]], "event_id": [key[2]],
+                             "last_split": [top["split"]], "last_position": [int(top["position"])],
+                             "net_sec": [float(top["netTime"]) / 1000.0]})
+    return emit
+
+
+FURTHEST_OUT = ("athlete_id string, race_id string, event_id string, last_split string, "
+                "last_position int, net_sec double, version long")
+
+
+def stateful(readings: DataFrame, emit, out_schema: str) -> DataFrame:
+    cols = [*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime"]
+    if "position" in readings.columns:
+        cols.append("position")
+    return (readings.select(*cols).groupBy(*PARTICIPATION)
+            .applyInPandasWithState(_merge_state(emit), out_schema, STATE_SCHEMA, "update",
+                                    GroupStateTimeout.NoTimeout))
