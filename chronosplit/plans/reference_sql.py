@@ -295,7 +295,9 @@ SELECT * FROM (
   FROM evals) WHERE rank <= 5"""
 
 IMPUTATION_EXAMPLES = _impute("(5, 'distance')") + """
-SELECT athlete_id, race_id, event_id, split, true_sec, imputed_sec FROM (
+SELECT athlete_id, race_id, event_id, split, true_sec, imputed_sec,
+       to_microseconds(round(true_sec * 1e6)::BIGINT) AS true_duration,
+       to_microseconds(round(imputed_sec * 1e6)::BIGINT) AS imputed_duration FROM (
   SELECT *, row_number() OVER (PARTITION BY race_id, split ORDER BY
             md5('42|e|' || split || '|' || athlete_id || '|' || race_id || '|' || event_id)) AS rk
   FROM evals) WHERE rk <= 5"""
@@ -339,3 +341,245 @@ SELECT b.race_id, r.n_rows, count(*) AS n_masked, b.k::INT AS best_k, b.weights
 FROM best b JOIN rows_per_race r USING (race_id)
 JOIN evals e ON e.race_id = b.race_id AND e.k = b.k AND e.weights = b.weights
 GROUP BY b.race_id, r.n_rows, b.k, b.weights"""
+
+# ---- athletes, participations and results ---------------------------------
+
+_LATEST_ATHLETE = """
+la AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY updated_at DESC) AS rn FROM athletes)
+  WHERE rn = 1)"""
+
+ATHLETE_MASTER_DEDUP = "WITH" + _LATEST_ATHLETE + """,
+v AS (SELECT athlete_id, count(DISTINCT updated_at) AS versions FROM athletes GROUP BY athlete_id)
+SELECT la.athlete_id, name, surname, birthdate, gender, nationality, club, updated_at, versions
+FROM la JOIN v USING (athlete_id)"""
+
+_LATEST_PART = """
+lp AS (SELECT athlete_id, race_id, event_id, status, updated_at, rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id, race_id, event_id ORDER BY updated_at DESC, status) AS rn,
+         count(*) OVER (PARTITION BY athlete_id, race_id, event_id) AS rows
+  FROM participations) WHERE rn = 1)"""
+
+PARTICIPATION_LATEST_STATUS = "WITH" + _LATEST_PART + "\nSELECT * FROM lp"
+
+_RACE_INSTANT = """
+ri AS (SELECT race_id, min(rawTime) AS race_instant FROM checkpoint_times
+       WHERE rawTime IS NOT NULL GROUP BY race_id)"""
+
+RACE_START_INSTANTS = "WITH" + _RACE_INSTANT + "\nSELECT * FROM ri"
+
+_AGES = _LATEST_ATHLETE + "," + _RACE_INSTANT + """,
+pk AS (SELECT DISTINCT athlete_id, race_id, event_id FROM participations),
+bd AS (SELECT athlete_id,
+              CASE WHEN regexp_full_match(birthdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN try_strptime(birthdate, '%Y-%m-%d') END AS birth FROM la),
+ages AS (
+  SELECT pk.athlete_id, pk.race_id, pk.event_id,
+         (epoch_us(ri.race_instant) - epoch_us(bd.birth))::DOUBLE / 1e6 / 31557600 AS age_at_race
+  FROM pk LEFT JOIN bd USING (athlete_id) LEFT JOIN ri USING (race_id))"""
+
+ATHLETE_AGE_AT_RACE = "WITH" + _AGES + "\nSELECT * FROM ages"
+
+_FINISH = _CURRENT + "," + _LATEST_PART + """,
+fin AS (SELECT athlete_id, race_id, event_id, netTime::DOUBLE / 1000 AS finish_sec
+        FROM cur WHERE split = 'Meta')"""
+
+FINISH_RESULTS = "WITH" + _FINISH + """,
+f AS (SELECT lp.race_id, lp.event_id, lp.athlete_id, fin.finish_sec
+      FROM lp JOIN fin USING (athlete_id, race_id, event_id)
+      WHERE lp.status = 'finished' AND fin.finish_sec IS NOT NULL)
+SELECT race_id, event_id, athlete_id, finish_sec,
+       rank() OVER (PARTITION BY event_id ORDER BY finish_sec)::INT AS place
+FROM f"""
+
+ATHLETE_RACE_HISTORY = "WITH" + _FINISH + """,
+h AS (SELECT lp.athlete_id, lp.race_id, lp.event_id, r.race_date, lp.status, fin.finish_sec
+      FROM lp JOIN (SELECT DISTINCT athlete_id FROM athletes) k USING (athlete_id)
+      LEFT JOIN races r USING (race_id)
+      LEFT JOIN fin USING (athlete_id, race_id, event_id))
+SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY race_date, race_id, event_id)::INT AS nth
+FROM h"""
+
+CHECKPOINT_PASS_COUNTS = """
+WITH st AS (SELECT event_id, count(*) AS starters
+            FROM (SELECT DISTINCT event_id, athlete_id, race_id FROM checkpoint_times) GROUP BY event_id),
+ps AS (SELECT event_id, split, count(*) AS passes
+       FROM (SELECT DISTINCT event_id, split, athlete_id FROM checkpoint_times) GROUP BY ALL),
+c AS (SELECT DISTINCT race_id, event_id, split, position FROM course_points)
+SELECT c.race_id, c.event_id, c.split, c.position, st.starters, coalesce(ps.passes, 0) AS passes,
+       coalesce(ps.passes, 0)::DOUBLE / st.starters AS pass_rate
+FROM c JOIN st USING (event_id) LEFT JOIN ps USING (event_id, split)"""
+
+_SPEED = "CASE WHEN {secs} IS NULL OR {secs} = 0 THEN NULL ELSE ({km}) / ({secs} / 3600.0) END"
+
+SPLIT_VELOCITY_FEATURES = "WITH" + _MATRIX + "," + _AGES + """,
+dist AS (SELECT event_id, """ + ", ".join(
+    f"max(distance) FILTER (WHERE split = '{s}') AS d{i}" for i, s in enumerate(_SPLITS)) + """
+         FROM (SELECT DISTINCT event_id, split, distance FROM course_points) GROUP BY event_id),
+v AS (
+  SELECT mx.athlete_id, mx.race_id, mx.event_id, ages.age_at_race, """ + ", ".join(
+    _SPEED.format(secs=f'mx."{s}"', km=km) + f' AS "{s}_vel_kmh"'
+    for s, km in zip(_SPLITS, ("5.0", "10.0", "15.0", "20.0", "42.195"))) + ", " + ", ".join(
+    _SPEED.format(secs=f'mx."{s}"', km=(f"d{i} / 1000.0" if i == 0 else f"(d{i} - d{i - 1}) / 1000.0"))
+    + f" AS g{i}" for i, s in enumerate(_SPLITS)) + """
+  FROM mx LEFT JOIN ages USING (athlete_id, race_id, event_id) LEFT JOIN dist USING (event_id))
+SELECT athlete_id, race_id, event_id, age_at_race, "5K_vel_kmh", "10K_vel_kmh", "15K_vel_kmh",
+       "20K_vel_kmh", "Meta_vel_kmh",
+       list_aggregate(list_filter(["5K_vel_kmh", "10K_vel_kmh", "15K_vel_kmh", "20K_vel_kmh", "Meta_vel_kmh"],
+                                  lambda x: x IS NOT NULL), 'stddev_samp') AS split_consistency_std,
+       list_aggregate(list_filter([g0, g1, g2, g3, g4], lambda x: x IS NOT NULL), 'stddev_samp')
+         AS consistency_segment_std
+FROM v"""
+
+# ---- documents -------------------------------------------------------------
+
+_ISSUES = """
+docs AS (SELECT file_name, element_no, body::JSON AS j FROM issue_docs WHERE json_valid(body)),
+items AS (
+  SELECT file_name, element_no, 0 AS item_no, j AS item FROM docs WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT file_name, element_no, i AS item_no, json_extract(j, '$[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(json_array_length(j)::BIGINT)) AS i FROM docs WHERE json_type(j) = 'ARRAY')),
+issues AS (
+  SELECT split_part(file_name, '.', 1) AS race_key, file_name, element_no, item_no::INT AS item_no,
+         json_extract_string(item, '$.id') AS issue_id,
+         json_extract_string(item, '$.type') AS type,
+         CASE WHEN json_type(json_extract(item, '$.time')) = 'VARCHAR'
+              THEN try_cast(json_extract_string(item, '$.time') AS TIMESTAMPTZ) END AS issue_time,
+         json_extract_string(item, '$.athlete_id') AS athlete_id,
+         json_extract_string(item, '$.collection') AS collection,
+         item
+  FROM items WHERE json_type(item) = 'OBJECT')"""
+
+_CORRECTIONS = _ISSUES + """,
+evs AS (
+  SELECT iss.*, json_extract(item, '$.data.events[' || e || ']') AS evt
+  FROM (SELECT *, unnest(range(json_array_length(json_extract(item, '$.data.events'))::BIGINT)) AS e
+        FROM issues WHERE json_type(json_extract(item, '$.data.events')) = 'ARRAY') iss),
+tms AS (
+  SELECT evs.*, unnest(json_keys(json_extract(evt, '$.times'))) AS split_name
+  FROM evs WHERE json_type(json_extract(evt, '$.times')) = 'OBJECT'),
+corr AS (
+  SELECT race_key, file_name, element_no, item_no, split_name,
+         CASE WHEN json_type(json_extract(evt, '/times/' || split_name || '/time')) IN ('BIGINT', 'UBIGINT')
+              THEN try_cast(json_extract_string(evt, '/times/' || split_name || '/time') AS BIGINT)
+         END AS split_time,
+         issue_id, issue_time, athlete_id
+  FROM tms)"""
+
+ISSUE_SPLIT_CORRECTIONS = "WITH" + _CORRECTIONS + "\nSELECT * FROM corr"
+
+REPEATED_CORRECTIONS = "WITH" + _CORRECTIONS + """,
+g AS (SELECT race_key, athlete_id, split_name, count(*) AS n_corrections,
+             count(DISTINCT split_time) AS n_values
+      FROM corr GROUP BY ALL HAVING count(*) >= 2),
+l AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY race_key, athlete_id, split_name
+            ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM corr) WHERE rn = 1)
+SELECT g.race_key, g.athlete_id, g.split_name, g.n_corrections, g.n_values,
+       l.split_time AS latest_time, l.issue_id AS latest_issue_id
+FROM g JOIN l USING (race_key, athlete_id, split_name)"""
+
+ISSUE_ACTIVITY_BY_TYPE = "WITH" + _ISSUES + """
+SELECT race_key, type, count(*) AS n_issues, count(DISTINCT issue_id) AS n_issue_ids,
+       count(DISTINCT athlete_id) AS n_athletes
+FROM issues GROUP BY race_key, type"""
+
+PAIR_RACE_FILES = """
+WITH a AS (SELECT split_part(file_name, '.', 1) AS race_key, count(DISTINCT file_name) AS athlete_files
+           FROM athlete_docs GROUP BY 1),
+i AS (SELECT split_part(file_name, '.', 1) AS race_key, count(DISTINCT file_name) AS issue_files
+      FROM issue_docs GROUP BY 1)
+SELECT a.race_key, a.athlete_files::INT AS athlete_files, coalesce(i.issue_files, 0)::INT AS issue_files,
+       coalesce(i.issue_files, 0) > 0 AS has_issues
+FROM a LEFT JOIN i USING (race_key)"""
+
+SCAN_ATHLETE_DOCS = """
+SELECT split_part(file_name, '.', 1) AS race_key, file_name, element_no,
+       json_extract_string(body, '$.id') AS athlete_id, json_extract_string(body, '$.name') AS name,
+       coalesce(json_array_length(json_extract(body, '$.events')), 0)::INT AS event_count
+FROM athlete_docs WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'"""
+
+_RACE_KEYS = """
+rk AS (SELECT split_part(slug, '.', 1) AS race_key, race_id FROM races)"""
+
+CORRECTED_VS_RECORDED = "WITH" + _CORRECTIONS + "," + _RACE_KEYS + "," + _CURRENT + """,
+c2 AS (SELECT corr.*, rk.race_id FROM corr LEFT JOIN rk USING (race_key) WHERE split_time IS NOT NULL)
+SELECT c2.file_name, c2.element_no, c2.item_no, c2.split_name, c2.athlete_id, cur.reading_id,
+       cur.time AS recorded_time, c2.split_time AS corrected_time, c2.split_time - cur.time AS diff_ms
+FROM c2 LEFT JOIN cur ON cur.athlete_id = c2.athlete_id AND cur.race_id = c2.race_id
+                     AND cur.split = c2.split_name"""
+
+APPLY_TIME_CORRECTIONS = "WITH" + _CORRECTIONS + "," + _RACE_KEYS + "," + _CURRENT + """,
+latest AS (SELECT * FROM (
+  SELECT corr.*, rk.race_id,
+         row_number() OVER (PARTITION BY corr.athlete_id, rk.race_id, corr.split_name
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM corr JOIN rk USING (race_key) WHERE split_time IS NOT NULL) WHERE rn = 1)
+SELECT cur.reading_id, cur.athlete_id, cur.race_id, cur.event_id, cur.split,
+       cur.time AS time_before, latest.split_time AS time_after, latest.issue_id
+FROM cur JOIN latest ON cur.athlete_id = latest.athlete_id AND cur.race_id = latest.race_id
+                    AND cur.split = latest.split_name"""
+
+APPLY_STATUS_CHANGES = "WITH" + _ISSUES + "," + _RACE_KEYS + "," + _LATEST_PART + """,
+latest AS (SELECT * FROM (
+  SELECT issues.athlete_id, rk.race_id, issues.issue_id,
+         json_extract_string(item, '$.data.events[0].status') AS status_after,
+         row_number() OVER (PARTITION BY issues.athlete_id, rk.race_id
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM issues JOIN rk USING (race_key)
+  WHERE type = 'changeStatus'
+    AND json_type(json_extract(item, '$.data.events[0].status')) = 'VARCHAR') WHERE rn = 1)
+SELECT lp.athlete_id, lp.race_id, lp.event_id, lp.status AS status_before, latest.status_after,
+       latest.issue_id
+FROM lp JOIN latest USING (athlete_id, race_id)"""
+
+
+def _latest_patch(field: str) -> str:
+    return f"""
+p_{field} AS (SELECT athlete_id, v AS patch_{field} FROM (
+  SELECT athlete_id, json_extract_string(item, '$.data.{field}') AS v,
+         row_number() OVER (PARTITION BY athlete_id
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM patches WHERE json_type(json_extract(item, '$.data.{field}')) = 'VARCHAR') WHERE rn = 1)"""
+
+
+APPLY_ATHLETE_PATCHES = "WITH" + _ISSUES + "," + _LATEST_ATHLETE + """,
+patches AS (SELECT * FROM issues WHERE collection = 'athlete'),
+n AS (SELECT athlete_id, count(*) AS patches FROM patches GROUP BY athlete_id),""" + ",".join(
+    _latest_patch(f) for f in ("name", "surname", "birthdate")) + """
+SELECT la.athlete_id, coalesce(p_name.patch_name, la.name) AS name,
+       coalesce(p_surname.patch_surname, la.surname) AS surname,
+       coalesce(p_birthdate.patch_birthdate, la.birthdate) AS birthdate, n.patches
+FROM la JOIN n USING (athlete_id)
+LEFT JOIN p_name USING (athlete_id) LEFT JOIN p_surname USING (athlete_id)
+LEFT JOIN p_birthdate USING (athlete_id)"""
+
+
+# ---- streamed results (final state after the whole stream) ----------------
+
+STREAM_CHECKPOINT_INGEST = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id) AS rn FROM checkpoint_times)
+           WHERE rn = 1)
+SELECT reading_id, athlete_id, race_id, event_id, split, netTime, rawTime, ingested_at FROM d
+WHERE EXISTS (SELECT 1 FROM course_points c WHERE c.event_id = d.event_id AND c.split = d.split)"""
+
+LIVE_CHECKPOINT_COUNTS = """
+WITH d AS (SELECT DISTINCT reading_id, race_id, split, rawTime, ingested_at FROM checkpoint_times
+           WHERE rawTime IS NOT NULL AND epoch_us(ingested_at) - epoch_us(rawTime) <= 3600000000)
+SELECT race_id, split, make_timestamptz((epoch_us(rawTime) // 300000000) * 300000000) AS window_start,
+       count(DISTINCT reading_id) AS passes
+FROM d GROUP BY ALL"""
+
+LIVE_RACE_POSITIONS = "WITH" + _CURRENT + """,
+course AS (SELECT DISTINCT event_id, split, position FROM course_points),
+onc AS (SELECT cur.*, c.position FROM cur JOIN course c USING (event_id, split) WHERE cur.netTime IS NOT NULL),
+far AS (SELECT * FROM (
+  SELECT athlete_id, race_id, event_id, split AS last_split, position AS last_position,
+         netTime::DOUBLE / 1000 AS net_sec,
+         row_number() OVER (PARTITION BY athlete_id, race_id, event_id ORDER BY position DESC) AS rn
+  FROM onc) WHERE rn = 1)
+SELECT race_id, event_id, athlete_id, last_split, last_position::INT AS last_position, net_sec,
+       row_number() OVER (PARTITION BY event_id ORDER BY last_position DESC, net_sec, athlete_id)::INT AS place
+FROM far"""

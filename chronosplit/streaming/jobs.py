@@ -86,7 +86,7 @@ def standings(furthest: DataFrame) -> DataFrame:
     so a large event is ranked by many tasks.
     """
     rows = furthest.where(F.col("last_position").isNotNull())
-    ranked = bucketed_rank(rows, ["race_id", "event_id"],
+    ranked = bucketed_rank(rows, ["event_id"],
                            [F.col("last_position").desc(), F.col("net_sec"), F.col("athlete_id")],
                            F.struct((-F.col("last_position")).alias("p"),
                                     F.floor(F.col("net_sec") / 60.0).alias("m")),

@@ -71,6 +71,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.timedelta):

@@ -46,3 +46,50 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     expected = duck_for(d).execute(sql).df()
     actual = job(spark, d).toPandas()
     assert_same_rows(actual, expected)
+
+
+from chronosplit.plans import results  # noqa: E402
+
+MORE = [
+    (features.run_athlete_master_dedup, ref.ATHLETE_MASTER_DEDUP),
+    (features.run_participation_latest_status, ref.PARTICIPATION_LATEST_STATUS),
+    (features.run_race_start_instants, ref.RACE_START_INSTANTS),
+    (features.run_athlete_age_at_race, ref.ATHLETE_AGE_AT_RACE),
+    (features.run_split_velocity_features, ref.SPLIT_VELOCITY_FEATURES),
+    (results.run_finish_results, ref.FINISH_RESULTS),
+    (results.run_athlete_race_history, ref.ATHLETE_RACE_HISTORY),
+    (results.run_checkpoint_pass_counts, ref.CHECKPOINT_PASS_COUNTS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__[4:] for c in MORE])
+def test_more_jobs_match_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    expected = duck_for(d).execute(sql).df()
+    actual = job(spark, d).toPandas()
+    assert_same_rows(actual, expected)
+
+
+from chronosplit.plans import documents  # noqa: E402
+
+DOCS = [
+    (documents.run_issue_split_corrections, ref.ISSUE_SPLIT_CORRECTIONS),
+    (documents.run_repeated_corrections_report, ref.REPEATED_CORRECTIONS),
+    (documents.run_issue_activity_by_type, ref.ISSUE_ACTIVITY_BY_TYPE),
+    (documents.run_pair_race_files, ref.PAIR_RACE_FILES),
+    (documents.run_scan_athlete_docs, ref.SCAN_ATHLETE_DOCS),
+    (documents.run_corrected_vs_recorded_times, ref.CORRECTED_VS_RECORDED),
+    (documents.run_apply_issue_time_corrections, ref.APPLY_TIME_CORRECTIONS),
+    (documents.run_apply_issue_status_changes, ref.APPLY_STATUS_CHANGES),
+    (documents.run_apply_issue_athlete_patches, ref.APPLY_ATHLETE_PATCHES),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", DOCS, ids=[c[0].__name__[4:] for c in DOCS])
+def test_document_jobs_match_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    expected = duck_for(d).execute(sql).df()
+    actual = job(spark, d).toPandas()
+    assert_same_rows(actual, expected)
