@@ -31,6 +31,11 @@ def segment_times(readings: DataFrame, start_split: str = START_SPLIT) -> DataFr
     current = current_readings(
         readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime")
         .repartition(*PARTICIPATION), ["netTime"])
+    return segments_of_current(current, start_split)
+
+
+def segments_of_current(current: DataFrame, start_split: str = START_SPLIT) -> DataFrame:
+    """Segment times from readings that are already one per checkpoint."""
     w = Window.partitionBy(*PARTICIPATION).orderBy(F.col("netTime").asc_nulls_last(),
                                                    F.col("split"))
     net = ms_to_sec("netTime")

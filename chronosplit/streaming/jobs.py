@@ -14,9 +14,9 @@ from chronosplit.config import PARTICIPATION
 from chronosplit.operators import athlete_docs as ad
 from chronosplit.operators.joins import broadcast_small
 from chronosplit.operators.ranking import bucketed_rank
+from chronosplit.operators.segments import segments_of_current
 from chronosplit.sources import documents as docs
 from chronosplit.sources.tables import read_table
-from chronosplit.streaming import participation_state as ps
 from chronosplit.streaming.common import (batch_writer, read_log, read_stream, process_available,
                                           stream_home)
 
@@ -61,20 +61,85 @@ def run_stream_issue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{home}/issues").select(*docs.ISSUE_COLUMNS)
 
 
+# Participations are hashed into this many buckets in the live logs; a batch
+# reloads only the buckets its participations fall in.  Raise it with the
+# data volume so that one bucket of one batch stays a modest file.
+LOG_BUCKETS = 16
+
+CURRENT_SCHEMA = ("athlete_id string, race_id string, event_id string, split string, reading_id long, "
+                  "ingested_at timestamp, netTime long, bucket int, batch_id long")
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(*PARTICIPATION), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _write_log(df: DataFrame, path: str) -> None:
+    """Write the (bucket, batch_id) partitions of ``df``: a replayed batch overwrites
+    exactly what it wrote before and leaves other batches alone."""
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(path))
+
+
+def maintain_current_readings(spark: SparkSession, tables_dir: str, home: str, derive) -> None:
+    """Keep the current reading of every (participation, checkpoint) up to date as readings arrive.
+
+    A streaming aggregation holds the latest reading per checkpoint in the
+    state store and emits the ones a batch changed.  Each batch appends them to
+    a log bucketed by participation, reloads the complete current readings of
+    just the affected participations (the join on the bucket column prunes the
+    other buckets), and hands them to ``derive(current, batch_id)``, which
+    writes the outputs derived from them.
+    """
+    current_path = f"{home}/current"
+    changes = (read_stream(spark, tables_dir, "checkpoint_times")
+               .groupBy(*PARTICIPATION, "split")
+               .agg(F.max(F.struct("ingested_at", "reading_id", "netTime")).alias("_c"))
+               .select(*PARTICIPATION, "split", "_c.reading_id", "_c.ingested_at", "_c.netTime"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumns({"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
+        _write_log(changed, current_path)
+        affected = changed.select(*PARTICIPATION, "bucket").distinct()
+        log = spark.read.schema(CURRENT_SCHEMA).parquet(current_path)
+        rows = log.where(F.col("batch_id") <= batch_id).join(
+            affected, [*PARTICIPATION, "bucket"], "left_semi")
+        current = (rows.groupBy(*PARTICIPATION, "split", "bucket")
+                   .agg(F.max_by(F.struct("reading_id", "ingested_at", "netTime"), "batch_id").alias("_c"))
+                   .select(*PARTICIPATION, "split", "bucket", "_c.reading_id", "_c.ingested_at",
+                           "_c.netTime"))
+        derive(current, batch_id)
+
+    process_available(changes.writeStream.outputMode("update").foreachBatch(on_batch),
+                      f"{home}/_checkpoint")
+
+
 def latest_versions(log: DataFrame) -> DataFrame:
-    """Rows of the latest version of every participation in a versioned log."""
-    top = log.groupBy(*PARTICIPATION).agg(F.max("version").alias("version"))
-    return log.join(top, [*PARTICIPATION, "version"])
+    """Rows of the latest batch that wrote each participation in a log."""
+    top = log.groupBy(*PARTICIPATION).agg(F.max("batch_id").alias("batch_id"))
+    return log.join(top, [*PARTICIPATION, "batch_id"])
+
+
+SEGMENT_LOG_SCHEMA = ("reading_id long, athlete_id string, race_id string, event_id string, split string, "
+                      "net_sec double, prev_split string, time_split_sec double, bucket int, batch_id long")
 
 
 def run_live_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segment times kept up to date per participation as readings arrive."""
+    """Segment times kept up to date per participation as readings arrive.
+
+    Every batch recomputes the segments of the participations it touched, late
+    readings and re-sent corrections included; the live table is the latest
+    computation of each participation.
+    """
     home = stream_home(spark, "live_segments", tables_dir)
-    readings = read_stream(spark, tables_dir, "checkpoint_times")
-    segs = ps.stateful(readings, ps.segments_emitter(), ps.SEGMENT_OUT)
-    process_available(segs.writeStream.outputMode("update").foreachBatch(
-        batch_writer(home, {"segments": lambda b: b})), f"{home}/_checkpoint")
-    log = read_log(spark, f"{home}/segments", ps.SEGMENT_OUT)
+
+    def derive(current: DataFrame, batch_id: int) -> None:
+        segs = segments_of_current(current).withColumns(
+            {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
+        _write_log(segs, f"{home}/segments")
+
+    maintain_current_readings(spark, tables_dir, home, derive)
+    log = spark.read.schema(SEGMENT_LOG_SCHEMA).parquet(f"{home}/segments")
     return latest_versions(log).select("reading_id", *PARTICIPATION, "split", "net_sec", "prev_split",
                                        "time_split_sec")
 
@@ -95,16 +160,31 @@ def standings(furthest: DataFrame) -> DataFrame:
                          "net_sec", "place")
 
 
+FURTHEST_LOG_SCHEMA = ("athlete_id string, race_id string, event_id string, last_split string, "
+                       "last_position int, net_sec double, bucket int, batch_id long")
+
+
 def run_live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live standings: furthest checkpoint per participation kept in state, ranked per event."""
+    """Live standings: each batch updates the furthest checkpoint of the participations it
+    touched; places are ranked over the latest state of every participation."""
     home = stream_home(spark, "live_positions", tables_dir)
     course = broadcast_small(read_table(spark, tables_dir, "course_points")
                              .select("event_id", "split", "position").dropDuplicates(["event_id", "split"]))
-    readings = read_stream(spark, tables_dir, "checkpoint_times").join(course, ["event_id", "split"], "left")
-    furthest = ps.stateful(readings, ps.furthest_emitter(), ps.FURTHEST_OUT)
-    process_available(furthest.writeStream.outputMode("update").foreachBatch(
-        batch_writer(home, {"furthest": lambda b: b})), f"{home}/_checkpoint")
-    log = read_log(spark, f"{home}/furthest", ps.FURTHEST_OUT)
+
+    def derive(current: DataFrame, batch_id: int) -> None:
+        touched = current.select(*PARTICIPATION).distinct()
+        on = current.where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])
+        far = (on.groupBy(*PARTICIPATION)
+               .agg(F.max(F.struct("position", "split", "netTime")).alias("_f"))
+               .select(*PARTICIPATION, F.col("_f.split").alias("last_split"),
+                       F.col("_f.position").alias("last_position"),
+                       (F.col("_f.netTime") / 1000.0).alias("net_sec")))
+        out = touched.join(far, list(PARTICIPATION), "left").withColumns(
+            {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
+        _write_log(out, f"{home}/furthest")
+
+    maintain_current_readings(spark, tables_dir, home, derive)
+    log = spark.read.schema(FURTHEST_LOG_SCHEMA).parquet(f"{home}/furthest")
     return standings(latest_versions(log))
 
 
