@@ -19,16 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronosplit.config import PARTICIPATION
-from chronosplit.operators.joins import broadcast_small
 from chronosplit.operators.readings import current_readings
 
 
 def pace_anomalies(readings: DataFrame, course_points: DataFrame, participations: DataFrame,
                    max_kmh: float = 25.0, pace_factor: float = 2.5) -> DataFrame:
-    course = broadcast_small(course_points.select("event_id", "split", "position", "distance")
-                             .dropDuplicates(["event_id", "split"]))
-    course_len = broadcast_small(course_points.groupBy("event_id").agg(
-        F.countDistinct("position").alias("_n_course")))
+    course = (course_points.select("event_id", "split", "position", "distance")
+              .dropDuplicates(["event_id", "split"]))
+    course_len = course_points.groupBy("event_id").agg(
+        F.countDistinct("position").alias("_n_course"))
     cur = current_readings(readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at",
                                            "netTime").repartition(*PARTICIPATION), ["netTime"])
     on = cur.where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])

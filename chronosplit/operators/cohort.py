@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import DEFAULT_EVENT_TYPES, MODEL_SPLITS, PARTICIPATION, START_SPLIT
 from chronosplit.functions.text import event_std
-from chronosplit.operators.joins import broadcast_small
 
 
 def standardize_event(race_events: DataFrame) -> DataFrame:
@@ -35,13 +34,14 @@ def split_completeness(participations: DataFrame, readings: DataFrame,
 
     The splits seen per participation are gathered once (bounded by the course
     length), joined to the participation keys on the same hash partitioning,
-    and the course of the event arrives through a size-checked broadcast.  The
+    and the course table (one row per event) is broadcast by the planner
+    whenever its measured size is under the broadcast threshold.  The
     run length is a fold over the course array, so no per-checkpoint rows are
     materialised.
     """
     parts = participations.select(*PARTICIPATION).dropDuplicates()
     seen = readings.groupBy(*PARTICIPATION).agg(F.collect_set("split").alias("seen"))
-    course = broadcast_small(course_arrays(course_points))
+    course = course_arrays(course_points)
     rows = parts.join(seen, list(PARTICIPATION), "left").join(course, "event_id", "left")
     seen_arr = F.coalesce(F.col("seen"), F.array().cast("array<string>"))
     flags = F.transform(F.coalesce(F.col("course"), F.array().cast(
@@ -65,7 +65,7 @@ def split_completeness(participations: DataFrame, readings: DataFrame,
 
 def complete_participations(completeness: DataFrame, race_events: DataFrame,
                             event_types=DEFAULT_EVENT_TYPES) -> DataFrame:
-    events = broadcast_small(standardize_event(race_events).select("event_id", "event_std"))
+    events = standardize_event(race_events).select("event_id", "event_std")
     return (completeness.where((F.col("splits_missing") == 0)
                                & (F.col("max_consecutive_missing") == 0)
                                & (F.col("course_points") > 0))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import PARTICIPATION
 from chronosplit.functions.text import race_key as race_key_of
-from chronosplit.operators.joins import broadcast_small
 from chronosplit.operators.readings import current_readings
 from chronosplit.sources.documents import (integer_member, issue_columns, issue_items,
                                            string_member)
@@ -49,7 +48,7 @@ def issue_split_corrections(issue_docs: DataFrame) -> DataFrame:
 
 def race_of_key(races: DataFrame) -> DataFrame:
     """race_key -> race_id through the slug up to its first dot."""
-    return broadcast_small(races.select(race_key_of("slug").alias("race_key"), "race_id"))
+    return races.select(race_key_of("slug").alias("race_key"), "race_id")
 
 
 def latest_corrections(corrections: DataFrame, races: DataFrame) -> DataFrame:

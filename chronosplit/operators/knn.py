@@ -27,6 +27,8 @@ from chronosplit.config import MODEL_SPLITS, PARTICIPATION
 
 DONOR_BLOCK_ROWS = 20_000
 RECEIVER_BLOCK_ROWS = 2_000
+# Cells (with their row's values) that may be shipped whole to every task.
+BROADCAST_CELLS_MAX = 500_000
 
 DONOR_KEY = ["donor_athlete_id", "donor_race_id", "donor_event_id"]
 
@@ -43,7 +45,8 @@ def _split_value(prefix: str, splits) -> F.Column:
 def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPLITS,
                    donor_block_rows: int = DONOR_BLOCK_ROWS,
                    receiver_block_rows: int = RECEIVER_BLOCK_ROWS,
-                   match_cols: tuple[str, ...] = ()) -> DataFrame:
+                   match_cols: tuple[str, ...] = (),
+                   broadcast_cells_max: int = BROADCAST_CELLS_MAX) -> DataFrame:
     """The ``k`` nearest donors of every cell.
 
     ``matrix``: participation key plus one (standardised) column per checkpoint,
@@ -55,6 +58,12 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
     ``match_cols`` restricts the candidates: a donor is considered for a cell
     only when these columns are equal on both sides (the cell side may list
     several values through repeated rows).  Empty means every row of the race.
+
+    Two physical strategies, chosen by a count of the cells: up to
+    ``broadcast_cells_max`` cells are broadcast and every task pairs them with
+    the donors of its own input split, so no shuffle precedes the pair
+    expansion and a dominant race is spread over all donor splits; above it,
+    the blocked equi-join described in the module notes.
     """
     p = len(splits)
     vec = [F.col(f"`{s}`") for s in splits]
@@ -63,6 +72,15 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
         list(PARTICIPATION))
 
     group = ["race_id", *match_cols]
+    if receivers.count() <= broadcast_cells_max:
+        donors = matrix.select(*group,
+                               F.col("athlete_id").alias("donor_athlete_id"),
+                               F.col("race_id").alias("donor_race_id"),
+                               F.col("event_id").alias("donor_event_id"),
+                               *[v.alias(f"d_{s}") for v, s in zip(vec, splits)])
+        pairs = donors.join(F.broadcast(receivers), group)
+        return _top_donors(pairs, k, splits)
+
     d_counts = matrix.groupBy(*group).agg(F.count(F.lit(1)).alias("_nd"))
     r_counts = receivers.groupBy(*group).agg(F.count(F.lit(1)).alias("_nr"))
     blocks = d_counts.join(r_counts, group).select(
@@ -83,9 +101,15 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
                     F.pmod(F.xxhash64("athlete_id", "event_id", "split"), F.col("_br")).cast("int").alias("_rb"),
                     F.explode(F.sequence(F.lit(0), F.col("_bd") - 1)).alias("_db")))
 
-    pairs = recv.join(donors, [*group, "_rb", "_db"]).where(
-        (F.col("donor_athlete_id") != F.col("athlete_id"))
-        | (F.col("donor_event_id") != F.col("event_id")))
+    pairs = recv.join(donors, [*group, "_rb", "_db"])
+    return _top_donors(pairs, k, splits)
+
+
+def _top_donors(pairs: DataFrame, k: int, splits) -> DataFrame:
+    """Distances of (cell, donor) pairs and the ``k`` nearest donors of each cell."""
+    p = len(splits)
+    pairs = pairs.where((F.col("donor_athlete_id") != F.col("athlete_id"))
+                        | (F.col("donor_event_id") != F.col("event_id")))
     both = [F.col(f"r_{s}").isNotNull() & F.col(f"d_{s}").isNotNull() for s in splits]
     sq = reduce(lambda a, b: a + b, [
         F.when(bth, (F.col(f"r_{s}") - F.col(f"d_{s}")) * (F.col(f"r_{s}") - F.col(f"d_{s}")))

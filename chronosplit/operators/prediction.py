@@ -36,7 +36,7 @@ def prediction_examples(finishers: DataFrame, event_std: DataFrame, readings: Da
     nets = early_net_times(readings)
     held = F.substring(F.md5(F.concat_ws("|", F.lit(str(seed)), "athlete_id", "race_id", "event_id")),
                        1, 1).isin("0", "1", "2", "3")
-    return (finishers.join(F.broadcast(half), "event_id")
+    return (finishers.join(half, "event_id")
             .join(nets, list(PARTICIPATION))
             .where(F.col("net_5K").isNotNull() & F.col("net_10K").isNotNull()
                    & F.col("net_15K").isNotNull())

@@ -96,10 +96,8 @@ def reading_violations(readings: DataFrame, course_points: DataFrame,
     course), ``null_net_time``, ``negative_net_time`` and ``no_participation``
     (no participation row with the same athlete, race and event).
     """
-    from chronosplit.operators.joins import broadcast_small
-
-    course = broadcast_small(course_points.select("event_id", "split").dropDuplicates()
-                             .withColumn("_on_course", F.lit(True)))
+    course = (course_points.select("event_id", "split").dropDuplicates()
+              .withColumn("_on_course", F.lit(True)))
     parts = (participations.select(*PARTICIPATION).dropDuplicates()
              .withColumn("_registered", F.lit(True)))
     distinct = readings.select("reading_id", *PARTICIPATION, "split", "netTime") \

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import PARTICIPATION, START_SPLIT
 from chronosplit.functions.timefns import ms_to_sec
-from chronosplit.operators.joins import broadcast_small
 from chronosplit.operators.readings import current_readings
 
 SEGMENT_COLUMNS = ["reading_id", "athlete_id", "race_id", "event_id", "split", "net_sec",
@@ -62,8 +61,8 @@ def inverted_readings(readings: DataFrame, course_points: DataFrame) -> DataFram
     Only current readings with a net time and a split of the event's course are
     considered; "previous" is the nearest lower course position present.
     """
-    course = broadcast_small(course_points.select("event_id", "split", "position")
-                             .dropDuplicates(["event_id", "split"]))
+    course = (course_points.select("event_id", "split", "position")
+              .dropDuplicates(["event_id", "split"]))
     current = current_readings(
         readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime")
         .repartition(*PARTICIPATION), ["netTime"]).where(F.col("netTime").isNotNull())

@@ -46,7 +46,7 @@ def cohort_rows(t: Tables, event_types=DEFAULT_EVENT_TYPES, race_id: str | None
 
 
 def model_data(matrix: DataFrame, splits=MODEL_SPLITS) -> ModelData:
-    matrix = cut_lineage(matrix)
+    matrix = cut_lineage(matrix, "split_matrix")
     stats_wide = sc.scaler_stats_wide(matrix, splits)
     return ModelData(matrix, stats_wide, sc.scaler_stats(matrix, splits),
                      sc.standardize(matrix, stats_wide, splits))
@@ -68,9 +68,13 @@ class Masked:
 def hide_cells(md: ModelData, fraction=MASK_FRACTION, seed=MASK_SEED, min_rows=1,
                splits=MODEL_SPLITS) -> Masked:
     cand = mk.complete_rows(md.z, splits)
-    cells = cut_lineage(mk.mask_cells(cand, fraction, seed, min_rows, splits))
-    masked = mk.apply_mask(cand, cells, splits).drop("_hidden")
-    return Masked(cand, cells, masked)
+    cells = mk.mask_cells(cand, fraction, seed, min_rows, splits)
+    # One saved copy of the masked matrix feeds the donors, the receivers and
+    # the fallback means, so the mask is drawn once.
+    with_hidden = cut_lineage(mk.apply_mask(cand, cells, splits), "masked_matrix")
+    cells = with_hidden.where(F.col("_hidden").isNotNull()).select(
+        *PARTICIPATION, F.col("_hidden").alias("split"))
+    return Masked(cand, cells, with_hidden.drop("_hidden"))
 
 
 def evaluate(md: ModelData, m: Masked, settings, neighbours: DataFrame | None = None) -> DataFrame:
@@ -175,7 +179,7 @@ def run_imputation_error_plot_points(spark: SparkSession, tables_dir: str) -> Da
 def grid_evaluation(md: ModelData, m: Masked, settings=GRID) -> DataFrame:
     """Evaluations of every setting from one neighbour search at the largest k."""
     kmax = max(k for k, _ in settings)
-    neighbours = cut_lineage(knn.nearest_donors(m.masked, m.cells, kmax))
+    neighbours = cut_lineage(knn.nearest_donors(m.masked, m.cells, kmax), "neighbours")
     return evaluate(md, m, settings, neighbours)
 
 
@@ -190,7 +194,7 @@ def run_knn_impute_fixed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Also writes the sampled examples and the plot points of the run.
     """
     md = build_model_data(spark, tables_dir)
-    evals = cut_lineage(evaluate(md, hide_cells(md, min_rows=0), [(5, "distance")]))
+    evals = cut_lineage(evaluate(md, hide_cells(md, min_rows=0), [(5, "distance")]), "evaluation")
     publish(ev.example_cells(evals), lake_path(spark, "fixed_run", "examples"))
     publish(ev.plot_points(evals), lake_path(spark, "fixed_run", "plot_points"))
     return ev.errors_by_split(evals, with_all=True)
@@ -207,7 +211,7 @@ def tuned_run(spark: SparkSession, tables_dir: str, race_id: str | None = None,
     """
     md = build_model_data(spark, tables_dir, event_types, race_id)
     m = hide_cells(md, fraction, seed, min_rows=1)
-    evals = cut_lineage(grid_evaluation(md, m))
+    evals = cut_lineage(grid_evaluation(md, m), "grid_evaluation")
     scores = ev.grid_scores(evals)
     best = ev.best_settings(scores)
     final = evals.join(best, "race_id").where(
@@ -263,7 +267,7 @@ def gap_model_data(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVE
     t = Tables(spark, tables_dir)
     events = ch.standardize_event(t.race_events).where(F.col("event_std").isin(*event_types))
     parts = (t.participations.select(*PARTICIPATION).dropDuplicates()
-             .join(F.broadcast(events.select("event_id", "event_std")), "event_id"))
+             .join(events.select("event_id", "event_std"), "event_id"))
     rows = ch.cohort_segment_rows(segment_times(t.checkpoint_times), parts)
     return model_data(ch.split_matrix(rows, splits), splits)
 
@@ -273,7 +277,7 @@ def gap_cells(md: ModelData, splits=MODEL_SPLITS) -> DataFrame:
     present = md.stats.where(F.col("n") > 0).select("race_id", "split")
     cells = md.z.select(*PARTICIPATION, F.explode(F.array_compact(F.array(*[
         F.when(F.col(f"`{s}`").isNull(), F.lit(s)) for s in splits]))).alias("split"))
-    return cells.join(F.broadcast(present), ["race_id", "split"])
+    return cells.join(present, ["race_id", "split"])
 
 
 def all_gaps(spark: SparkSession, tables_dir: str, k: int = 5) -> tuple[DataFrame, ModelData]:

@@ -74,12 +74,16 @@ def run_scratch(spark: SparkSession, name: str) -> str:
     return lake_path(spark, "_runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
-
-    Used where a result feeds several later stages (neighbour lists reused by
-    every grid setting) so that a lost executor recomputes from the saved copy
-    rather than from the raw scans.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in this run's folder under the lake and read it back.
+
+    Used where a result feeds several later stages (the split matrix, the
+    masked matrix, neighbour lists reused by every grid setting): a lost
+    executor then recomputes from the saved table rather than from the raw
+    scans, and the planner sees the table's real size, so a small
+    intermediate is broadcast instead of shuffled on every join.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_scratch(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

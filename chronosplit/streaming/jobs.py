@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import PARTICIPATION
 from chronosplit.operators import athlete_docs as ad
-from chronosplit.operators.joins import broadcast_small
 from chronosplit.operators.ranking import bucketed_rank
 from chronosplit.operators.segments import segments_of_current
 from chronosplit.sources import documents as docs
@@ -33,9 +32,9 @@ def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str) -> DataFr
     after a restart, is still recognised.
     """
     home = stream_home(spark, "checkpoint_ingest", tables_dir)
-    course = broadcast_small(read_table(spark, tables_dir, "course_points")
-                             .select("event_id", "split").dropDuplicates()
-                             .withColumn("_valid", F.lit(True)))
+    course = (read_table(spark, tables_dir, "course_points")
+              .select("event_id", "split").dropDuplicates()
+              .withColumn("_valid", F.lit(True)))
     readings = (read_stream(spark, tables_dir, "checkpoint_times")
                 .dropDuplicates(["reading_id"])
                 .join(course, ["event_id", "split"], "left"))
@@ -168,8 +167,8 @@ def run_live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live standings: each batch updates the furthest checkpoint of the participations it
     touched; places are ranked over the latest state of every participation."""
     home = stream_home(spark, "live_positions", tables_dir)
-    course = broadcast_small(read_table(spark, tables_dir, "course_points")
-                             .select("event_id", "split", "position").dropDuplicates(["event_id", "split"]))
+    course = (read_table(spark, tables_dir, "course_points")
+              .select("event_id", "split", "position").dropDuplicates(["event_id", "split"]))
 
     def derive(current: DataFrame, batch_id: int) -> None:
         touched = current.select(*PARTICIPATION).distinct()

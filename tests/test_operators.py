@@ -223,8 +223,10 @@ def test_knn_matches_brute_force_on_random_gaps(spark, seed):
         want = _brute_force(mat, keys, cells, k, w)
         for (key, s), v in want.items():
             assert got[(key, s, k, w)] == pytest.approx(v, rel=1e-9, abs=1e-9)
-    # Small blocks force many receiver and donor blocks: the answer must not change.
-    small = knn.nearest_donors(df, cdf, 4, ABC, donor_block_rows=7, receiver_block_rows=3)
+    # The blocked join with tiny blocks (many receiver and donor blocks) must give
+    # the same neighbours as the broadcast strategy.
+    small = knn.nearest_donors(df, cdf, 4, ABC, donor_block_rows=7, receiver_block_rows=3,
+                               broadcast_cells_max=0)
     ref = knn.nearest_donors(df, cdf, 4, ABC)
     cols = ["athlete_id", "split", "rank", "donor_athlete_id"]
     assert sorted(small.select(cols).collect()) == sorted(ref.select(cols).collect())
