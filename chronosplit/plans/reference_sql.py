@@ -282,7 +282,7 @@ FROM evals"""
 
 IMPUTATION_ERROR_BY_SPLIT = _impute("(5, 'distance')") + """,
 rs AS (SELECT DISTINCT race_id FROM evals)
-SELECT r.race_id, n.split, count(e.abs_error_sec) AS n_masked, avg(e.abs_error_sec) AS mae_seconds
+SELECT r.race_id, n.split, count(e.split) AS n_masked, avg(e.abs_error_sec) AS mae_seconds
 FROM rs r CROSS JOIN names n
 LEFT JOIN evals e ON e.race_id = r.race_id AND e.split = n.split
 GROUP BY r.race_id, n.split"""
@@ -328,7 +328,7 @@ KNN_IMPUTE_FIXED_RUN = "WITH" + _IMPUTE.format(min_rows=0, settings="(5, 'distan
 rs AS (SELECT DISTINCT race_id FROM evals),
 names2 AS (SELECT unnest(['5K', '10K', '15K', '20K', 'Meta', 'ALL']) AS split)
 SELECT r.race_id, n.split,
-       count(e.abs_error_sec) AS n_masked, avg(e.abs_error_sec) AS mae_seconds,
+       count(e.split) AS n_masked, avg(e.abs_error_sec) AS mae_seconds,
        avg(e.abs_error_scaled) AS mae_scaled
 FROM rs r CROSS JOIN names2 n
 LEFT JOIN evals e ON e.race_id = r.race_id AND (e.split = n.split OR n.split = 'ALL')
