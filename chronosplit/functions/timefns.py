@@ -13,6 +13,11 @@ def ms_to_sec(col: Column | str) -> Column:
     return c.cast("double") / F.lit(1000.0)
 
 
+def duration_to_sec(col: Column) -> Column:
+    """A day-to-second interval as fractional seconds (through a decimal, which keeps microseconds)."""
+    return col.cast("decimal(18,6)").cast("double")
+
+
 def sec_to_duration(col: Column) -> Column:
     """Seconds (double) to a day-to-second interval rounded to the microsecond."""
     micros = F.round(col * F.lit(1_000_000.0)).cast("long")

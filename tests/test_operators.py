@@ -289,3 +289,30 @@ def test_structure_paths_walk_every_depth(spark):
                           ("[].a.b", "array", None), ("[].a.b.[]", "number", "1"),
                           ("[].a.b.[]", "object", None), ("[].a.b.[].c", "boolean", "true"),
                           ("[]", "null", "null"), ("[]", "string", '"s"')])
+
+
+def test_event_key_join_multiplies_rows_the_full_key_does_not(spark):
+    from chronosplit.operators import enrich
+    times = spark.createDataFrame([("a", "R1", "E", "5K"), ("a", "R2", "E", "5K")],
+                                  "athlete_id string, race_id string, event_id string, split string")
+    ev = spark.createDataFrame([("a", "R1", "E", 0, 0), ("a", "R2", "E", 0, 0)],
+                               "athlete_id string, race_id string, event_id string, "
+                               "splits_missing int, max_consecutive_missing int")
+    assert enrich.join_splits_by_event(times, ev).count() == 4
+    assert enrich.join_splits_by_participation(times, ev).count() == 2
+
+
+def test_birthdate_join_keeps_versions_and_race_filter_reports_rows(spark):
+    from chronosplit.operators import enrich
+    rows = spark.createDataFrame([("a", "R1"), ("b", "R2")], "athlete_id string, race_id string")
+    ath = spark.createDataFrame([("a", "1990-01-01"), ("a", "1991-01-01")], "athlete_id string, birthdate string")
+    assert enrich.attach_birthdate(rows, ath).count() == 3
+    kept, obs = enrich.filter_race(rows, "R1")
+    assert kept.count() == 1 and obs.get["rows"] == 1
+
+
+def test_duration_round_trip(spark):
+    from chronosplit.functions.timefns import duration_to_sec, sec_to_duration
+    df = spark.createDataFrame([(1234.567891,), (0.000001,)], "s double")
+    back = [r.s for r in df.select(duration_to_sec(sec_to_duration(F.col("s"))).alias("s")).collect()]
+    assert back == [1234.567891, 0.000001]
