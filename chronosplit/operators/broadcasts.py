@@ -1,0 +1,22 @@
+"""Broadcasting small per-key tables behind a size check.
+
+Per-race tables (scaler statistics, mask quotas, block counts, fallback means)
+are joined on ``race_id``.  Shuffling such a join sends a dominant race to a
+single reduce task, so these tables are broadcast instead, but only after a
+count proves them small; above the bound the join stays a shuffle join and
+adaptive execution's skew handling applies.  The table is cached before it is
+counted so that the join reuses the counted rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped whole to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

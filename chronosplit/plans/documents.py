@@ -258,8 +258,9 @@ def run_race_structure_profiles(spark: SparkSession, tables_dir: str) -> DataFra
     with_athletes = t.athlete_docs.select(race_key("file_name").alias("race_key")).distinct()
     paths = pf.structure_paths(all_docs(t)).join(with_athletes, "race_key", "left_semi")
     prof = pf.structure_profile(paths, ["race_key", "kind"], 0)
-    prof.write.mode("overwrite").partitionBy("race_key", "kind").json(
-        lake_path(spark, "structure_profiles"))
+    # A few writers per (race, kind) instead of every task writing every folder.
+    (prof.repartition("race_key", "kind", F.pmod(F.xxhash64("path"), F.lit(4)))
+     .write.mode("overwrite").partitionBy("race_key", "kind").json(lake_path(spark, "structure_profiles")))
     publish(ad.pair_files(t.athlete_docs, t.issue_docs).where(~F.col("has_issues")),
             lake_path(spark, "structure_profiles_missing_issues"))
     return prof
