@@ -211,7 +211,10 @@ MASK_SPLIT_CELLS = "WITH" + _MASK.format(min_rows=1) + "\nSELECT * FROM hidden"
 
 _VALUE_AT = "CASE c.split " + " ".join(f"""WHEN '{s}' THEN {{t}}."{s}\"""" for s in _SPLITS) + " END"
 
-_NEIGHBOURS = _MASK + """,
+# Neighbour pairs of the cells in @CELLS@ among the rows of @MATRIX@ (same race,
+# other participation, value present at the cell's checkpoint), their ranks and the
+# per-race checkpoint means used when a cell has no donor.
+_PAIRS = """,
 pairs AS (
   SELECT c.athlete_id, c.race_id, c.event_id, c.split,
          d.athlete_id AS donor_athlete_id, d.event_id AS donor_event_id,
@@ -220,9 +223,9 @@ pairs AS (
     f"""(CASE WHEN r."{s}" IS NOT NULL AND d."{s}" IS NOT NULL THEN 1 ELSE 0 END)""" for s in _SPLITS) + """ AS cnt,
          """ + " + ".join(
     f"""coalesce((r."{s}" - d."{s}") * (r."{s}" - d."{s}"), 0.0)""" for s in _SPLITS) + """ AS sq
-  FROM hidden c
-  JOIN masked r USING (athlete_id, race_id, event_id)
-  JOIN masked d ON d.race_id = c.race_id
+  FROM @CELLS@ c
+  JOIN @MATRIX@ r USING (athlete_id, race_id, event_id)
+  JOIN @MATRIX@ d ON d.race_id = c.race_id
                AND NOT (d.athlete_id = c.athlete_id AND d.event_id = c.event_id)),
 scored AS (SELECT *, 5.0 / cnt * sq AS d2 FROM pairs WHERE v IS NOT NULL AND cnt > 0),
 nb AS (SELECT *, sqrt(d2) AS distance,
@@ -230,9 +233,11 @@ nb AS (SELECT *, sqrt(d2) AS distance,
                                  ORDER BY round(d2, 9), donor_athlete_id, race_id, donor_event_id) AS rank
        FROM scored),
 fallback AS (UNPIVOT (SELECT race_id, avg("5K") AS "5K", avg("10K") AS "10K", avg("15K") AS "15K",
-                             avg("20K") AS "20K", avg("Meta") AS "Meta" FROM masked GROUP BY race_id)
+                             avg("20K") AS "20K", avg("Meta") AS "Meta" FROM @MATRIX@ GROUP BY race_id)
              ON "5K", "10K", "15K", "20K", "Meta" INTO NAME split VALUE fallback_z)"""
 
+_NEIGHBOURS = _MASK + _PAIRS.replace("@CELLS@", "hidden").replace("@MATRIX@", "masked")
+
 NEAREST_DONORS = "WITH" + _NEIGHBOURS.format(min_rows=1) + """
 SELECT athlete_id, race_id, event_id, split, rank::INT AS rank, donor_athlete_id, donor_event_id, distance
 FROM nb WHERE rank <= 15"""
@@ -583,3 +588,134 @@ far AS (SELECT * FROM (
 SELECT race_id, event_id, athlete_id, last_split, last_position::INT AS last_position, net_sec,
        row_number() OVER (PARTITION BY event_id ORDER BY last_position DESC, net_sec, athlete_id)::INT AS place
 FROM far"""
+
+# ---- filling genuine gaps ---------------------------------------------------
+
+_GAPS = _SEGMENTS + "," + _EVENT_STD + """,
+gparts AS (SELECT DISTINCT p.athlete_id, p.race_id, p.event_id
+           FROM participations p JOIN ev USING (event_id) WHERE ev.event_std IN ('media', 'maraton')),
+cohort AS (SELECT s.athlete_id, s.race_id, s.event_id, s.split, s.time_split_sec
+           FROM seg s JOIN gparts USING (athlete_id, race_id, event_id)
+           WHERE s.split <> 'Salida' AND s.time_split_sec IS NOT NULL),
+mx AS (
+  SELECT athlete_id, race_id, event_id, """ + ", ".join(
+    f"""max(time_split_sec) FILTER (WHERE split = '{s}') AS "{s}\"""" for s in _SPLITS) + """
+  FROM cohort WHERE split IN ('5K', '10K', '15K', '20K', 'Meta') GROUP BY athlete_id, race_id, event_id),
+long AS (UNPIVOT mx ON "5K", "10K", "15K", "20K", "Meta" INTO NAME split VALUE x),
+races AS (SELECT DISTINCT race_id FROM mx),
+names AS (SELECT unnest(['5K', '10K', '15K', '20K', 'Meta']) AS split),
+st AS (
+  SELECT r.race_id, n.split, count(l.x) AS n, avg(l.x) AS mean,
+         CASE WHEN stddev_pop(l.x) = 0 THEN 1.0 ELSE stddev_pop(l.x) END AS scale
+  FROM races r CROSS JOIN names n
+  LEFT JOIN long l ON l.race_id = r.race_id AND l.split = n.split
+  GROUP BY r.race_id, n.split),
+z AS (SELECT mx.athlete_id, mx.race_id, mx.event_id, """ + ", ".join(
+    f'(mx."{s}" - s{i}.mean) / s{i}.scale AS "{s}"' for i, s in enumerate(_SPLITS)) + \
+    "\n  FROM mx " + " ".join(
+    f"JOIN st s{i} ON s{i}.race_id = mx.race_id AND s{i}.split = '{s}'"
+    for i, s in enumerate(_SPLITS)) + """),
+gcells AS (
+  SELECT u.athlete_id, u.race_id, u.event_id, u.split
+  FROM (SELECT athlete_id, race_id, event_id,
+               unnest(['5K', '10K', '15K', '20K', 'Meta']) AS split,
+               unnest([""" + ", ".join(f'"{s}"' for s in _SPLITS) + """]) AS v
+        FROM z) u
+  JOIN st ON st.race_id = u.race_id AND st.split = u.split
+  WHERE u.v IS NULL AND st.n > 0)""" + _PAIRS.replace("@CELLS@", "gcells").replace("@MATRIX@", "z") + """,
+gest AS (
+  SELECT athlete_id, race_id, event_id, split,
+         CASE WHEN max(CASE WHEN distance = 0 THEN 1 ELSE 0 END) = 1
+                THEN avg(CASE WHEN distance = 0 THEN v END)
+              ELSE sum(v / distance) / sum(1.0 / distance) END AS imputed_z
+  FROM nb WHERE rank <= 5 GROUP BY ALL),
+gimp AS (
+  SELECT g.athlete_id, g.race_id, g.event_id, g.split,
+         coalesce(e.imputed_z, f.fallback_z) * s.scale + s.mean AS imputed_sec
+  FROM gcells g
+  LEFT JOIN gest e USING (athlete_id, race_id, event_id, split)
+  LEFT JOIN fallback f ON f.race_id = g.race_id AND f.split = g.split
+  JOIN st s ON s.race_id = g.race_id AND s.split = g.split)"""
+
+KNN_IMPUTE_ALL_GAPS = "WITH" + _GAPS + "\nSELECT * FROM gimp"
+
+FILLED_SEGMENT_TIMES = "WITH" + _GAPS + """
+SELECT athlete_id, race_id, event_id, split, x AS seconds, false AS imputed FROM long
+UNION ALL
+SELECT athlete_id, race_id, event_id, split, imputed_sec, true FROM gimp WHERE imputed_sec IS NOT NULL"""
+
+KNN_IMPUTE_TUNED_RUN = _impute(_GRID) + _GRID_SCORES + """,
+chosen AS (SELECT race_id FROM cand GROUP BY race_id ORDER BY count(*) DESC, race_id LIMIT 1),
+fin AS (SELECT e.* FROM evals e JOIN best b USING (race_id) JOIN chosen USING (race_id)
+        WHERE e.k = b.k AND e.weights = b.weights),
+names2 AS (SELECT unnest(['5K', '10K', '15K', '20K', 'Meta', 'ALL']) AS split)
+SELECT c.race_id, n.split, b.k::INT AS best_k, b.weights AS best_weights,
+       count(f.split) AS n_masked, avg(f.abs_error_sec) AS mae_seconds
+FROM chosen c JOIN best b USING (race_id) CROSS JOIN names2 n
+LEFT JOIN fin f ON f.race_id = c.race_id AND (f.split = n.split OR n.split = 'ALL')
+GROUP BY c.race_id, n.split, b.k, b.weights"""
+
+# ---- athlete documents and whole-table jobs --------------------------------
+
+_DOC_CHECKPOINTS = """
+recs AS (SELECT file_name, element_no, body::JSON AS j FROM athlete_docs
+         WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+withid AS (SELECT *, json_extract_string(j, '$.id') AS athlete_id FROM recs
+           WHERE json_extract_string(j, '$.id') IS NOT NULL),
+evs AS (SELECT w.*, json_extract(j, '$.events[' || e || ']') AS evt
+        FROM (SELECT *, unnest(range(json_array_length(json_extract(j, '$.events'))::BIGINT)) AS e
+              FROM withid WHERE json_type(json_extract(j, '$.events')) = 'ARRAY') w),
+tms AS (SELECT evs.*, json_extract_string(evt, '$.event_id') AS event_id,
+               unnest(json_keys(json_extract(evt, '$.times'))) AS split
+        FROM evs WHERE json_type(json_extract(evt, '$.times')) = 'OBJECT'),
+docrows AS (
+  SELECT t.file_name, t.element_no, t.athlete_id, re.race_id, t.event_id, t.split,
+         try_cast(json_extract_string(evt, '/times/' || split || '/distance') AS DOUBLE) AS distance,
+         try_cast(json_extract_string(evt, '/times/' || split || '/netTime') AS BIGINT) AS netTime,
+         try_cast(json_extract_string(evt, '/times/' || split || '/rawTime') AS TIMESTAMPTZ) AS rawTime
+  FROM tms t LEFT JOIN race_events re USING (event_id))"""
+
+NORMALIZE_ATHLETE_DOCS = "WITH" + _DOC_CHECKPOINTS + """
+SELECT athlete_id, race_id, event_id, split, distance, netTime, netTime::DOUBLE / 1000 AS net_sec, rawTime
+FROM docrows"""
+
+UPSERT_ATHLETE_DOCS = "WITH" + _DOC_CHECKPOINTS + "," + _CURRENT + """,
+latestdoc AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id, race_id, event_id, split
+                               ORDER BY element_no DESC, file_name DESC) AS rn FROM docrows) WHERE rn = 1),
+docparts AS (SELECT DISTINCT athlete_id, race_id, event_id FROM latestdoc)
+SELECT athlete_id, race_id, event_id, split, netTime, 'doc' AS source FROM latestdoc
+UNION ALL
+SELECT c.athlete_id, c.race_id, c.event_id, c.split, c.netTime, 'table' FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM docparts d WHERE d.athlete_id = c.athlete_id
+                  AND d.race_id = c.race_id AND d.event_id = c.event_id)"""
+
+
+def _ingest_counts(table: str, rejected: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT ({rejected})) AS rows_kept,
+       count(*) FILTER (WHERE {rejected}) AS rows_quarantined
+FROM {table}"""
+
+
+RACE_TABLES_INGEST = "\nUNION ALL".join([
+    _ingest_counts("races", "race_id IS NULL"),
+    _ingest_counts("race_events", "event_id IS NULL"),
+    _ingest_counts("course_points", "event_id IS NULL OR split IS NULL"),
+    _ingest_counts("athletes", "athlete_id IS NULL OR (birthdate IS NOT NULL AND NOT coalesce("
+                               "regexp_full_match(birthdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                               "AND try_strptime(birthdate, '%Y-%m-%d') IS NOT NULL, false))"),
+    _ingest_counts("participations", "athlete_id IS NULL OR race_id IS NULL OR event_id IS NULL"),
+    _ingest_counts("checkpoint_times",
+                   "athlete_id IS NULL OR race_id IS NULL OR event_id IS NULL OR split IS NULL"),
+])
+
+PREVIEW_RACES = """
+WITH s AS (SELECT split_part(file_name, '.', 1) AS race_key, file_name, element_no, body FROM athlete_docs
+           WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+c AS (SELECT race_key, count(*) AS n_records FROM s GROUP BY race_key),
+first_three AS (SELECT * FROM s WHERE race_key = (SELECT min(race_key) FROM s)
+                ORDER BY file_name, element_no LIMIT 3),
+p AS (SELECT race_key, list(body ORDER BY file_name, element_no) AS preview FROM first_three GROUP BY race_key)
+SELECT c.race_key, c.n_records, p.preview FROM c LEFT JOIN p USING (race_key)"""

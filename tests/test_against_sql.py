@@ -93,3 +93,38 @@ def test_document_jobs_match_reference_sql(spark, folder, job, sql):
     expected = duck_for(d).execute(sql).df()
     actual = job(spark, d).toPandas()
     assert_same_rows(actual, expected)
+
+
+GAPS = [
+    (imputation.run_knn_impute_all_gaps, ref.KNN_IMPUTE_ALL_GAPS),
+    (imputation.run_filled_segment_times, ref.FILLED_SEGMENT_TIMES),
+    (imputation.run_knn_impute_tuned_run, ref.KNN_IMPUTE_TUNED_RUN),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", GAPS, ids=[c[0].__name__[4:] for c in GAPS])
+def test_gap_and_tuned_jobs_match_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    expected = duck_for(d).execute(sql).df()
+    actual = job(spark, d).toPandas()
+    assert_same_rows(actual, expected)
+
+
+from chronosplit.plans import lake  # noqa: E402
+
+WHOLE = [
+    (documents.run_normalize_athlete_docs, ref.NORMALIZE_ATHLETE_DOCS),
+    (documents.run_upsert_athlete_docs, ref.UPSERT_ATHLETE_DOCS),
+    (documents.run_preview_races, ref.PREVIEW_RACES),
+    (lake.run_race_tables_ingest, ref.RACE_TABLES_INGEST),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WHOLE, ids=[c[0].__name__[4:] for c in WHOLE])
+def test_whole_table_jobs_match_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    expected = duck_for(d).execute(sql).df()
+    actual = job(spark, d).toPandas()
+    assert_same_rows(actual, expected)
