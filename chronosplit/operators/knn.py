@@ -197,7 +197,7 @@ def pace_bands(matrix: DataFrame, band_rows: int, splits=MODEL_SPLITS) -> DataFr
     return ranked.select(*PARTICIPATION, ((F.col("_r") - 1) / F.lit(band_rows)).cast("int").alias("_band"))
 
 
-def approximate_donors(matrix: DataFrame, cells: DataFrame, k: int, band_rows: int = 500,
+def approximate_donors(matrix: DataFrame, cells: DataFrame, k: int, band_rows: int = 200,
                        reach: int = 1, splits=MODEL_SPLITS) -> DataFrame:
     """Nearest donors searched only among rows of similar overall pace.
 

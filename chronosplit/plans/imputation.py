@@ -322,7 +322,7 @@ def run_filled_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_knn_impute(spark: SparkSession, tables_dir: str, k: int = 5,
-                          band_rows: int = 500) -> DataFrame:
+                          band_rows: int = 200) -> DataFrame:
     """Masked-cell evaluation with neighbours searched only within nearby pace bands.
 
     Same mask, scaler and setting (k = 5, distance weights) as the exact
