@@ -316,3 +316,21 @@ def test_duration_round_trip(spark):
     df = spark.createDataFrame([(1234.567891,), (0.000001,)], "s double")
     back = [r.s for r in df.select(duration_to_sec(sec_to_duration(F.col("s"))).alias("s")).collect()]
     assert back == [1234.567891, 0.000001]
+
+
+def test_dropout_points_and_pace_profile(spark):
+    from chronosplit.operators import results
+    course = spark.createDataFrame(
+        [("R", "E", s, i, d) for i, (s, d) in enumerate([("Salida", 0.0), ("5K", 5000.0), ("10K", 10000.0)])],
+        "race_id string, event_id string, split string, position int, distance double")
+    parts = spark.createDataFrame([("a", "R", "E", "dnf"), ("b", "R", "E", "dnf"), ("c", "R", "E", "finished"),
+                                   ("d", "R", "E", "dnf")],
+                                  "athlete_id string, race_id string, event_id string, status string")
+    rd = _readings(spark, [("a", "Salida", 0), ("a", "5K", 1_500_000), ("b", "Salida", 0),
+                           ("c", "Salida", 0), ("c", "5K", 1_200_000), ("c", "10K", 2_400_000)])
+    drops = {(r.last_split, r.last_position): (r.dnf_count, r.share_of_dnf)
+             for r in results.dropout_points(parts, rd, course).collect()}
+    assert drops == {("5K", 1): (1, 1 / 3), ("Salida", 0): (1, 1 / 3), (None, -1): (1, 1 / 3)}
+    prof = {r.split: r for r in results.pace_profile(rd, course).collect()}
+    assert prof["5K"].runners == 2 and prof["5K"].mean_min_per_km == pytest.approx((5 + 4) / 2)
+    assert prof["10K"].runners == 1 and prof["10K"].p50_min_per_km == pytest.approx(4.0)
