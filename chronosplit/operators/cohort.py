@@ -29,18 +29,20 @@ def course_arrays(course_points: DataFrame) -> DataFrame:
 
 
 def split_completeness(participations: DataFrame, readings: DataFrame,
-                       course_points: DataFrame) -> DataFrame:
+                       course_points: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Course length, absent checkpoints and longest run of consecutive absent ones.
 
     The splits seen per participation are gathered once (bounded by the course
-    length), joined to the participation keys on the same hash partitioning,
+    length; ``seen`` may be given precomputed), joined to the participation
+    keys on the same hash partitioning,
     and the course table (one row per event) is broadcast by the planner
     whenever its measured size is under the broadcast threshold.  The
     run length is a fold over the course array, so no per-checkpoint rows are
     materialised.
     """
     parts = participations.select(*PARTICIPATION).dropDuplicates()
-    seen = readings.groupBy(*PARTICIPATION).agg(F.collect_set("split").alias("seen"))
+    if seen is None:
+        seen = seen_splits(readings)
     course = course_arrays(course_points)
     rows = parts.join(seen, list(PARTICIPATION), "left").join(course, "event_id", "left")
     seen_arr = F.coalesce(F.col("seen"), F.array().cast("array<string>"))
@@ -63,6 +65,15 @@ def split_completeness(participations: DataFrame, readings: DataFrame,
                        run.cast("int").alias("max_consecutive_missing"))
 
 
+def seen_splits(readings: DataFrame) -> DataFrame:
+    """Per participation, the set of split texts it has readings for.
+
+    Any table with one row per reading or per current reading gives the same
+    sets; passing the segment table reuses its partitioning by participation.
+    """
+    return readings.groupBy(*PARTICIPATION).agg(F.collect_set("split").alias("seen"))
+
+
 def complete_participations(completeness: DataFrame, race_events: DataFrame,
                             event_types=DEFAULT_EVENT_TYPES) -> DataFrame:
     events = standardize_event(race_events).select("event_id", "event_std")

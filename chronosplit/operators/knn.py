@@ -74,7 +74,10 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
 
     group = ["race_id", *match_cols]
     if receivers.count() <= broadcast_cells_max:
-        donors = matrix.select(*group,
+        # Spread the donors over every core before the expansion: the pair work
+        # is quadratic, while moving the donors is linear.
+        slots = 2 * matrix.sparkSession.sparkContext.defaultParallelism
+        donors = matrix.repartition(slots).select(*group,
                                F.col("athlete_id").alias("donor_athlete_id"),
                                F.col("race_id").alias("donor_race_id"),
                                F.col("event_id").alias("donor_event_id"),

@@ -41,9 +41,11 @@ def cohort_rows(t: Tables, event_types=DEFAULT_EVENT_TYPES, race_id: str | None
     if race_id is not None:
         readings = readings.where(F.col("race_id") == race_id)
         parts = parts.where(F.col("race_id") == race_id)
-    completeness = ch.split_completeness(parts, readings, t.course_points)
+    segments = segment_times(readings)
+    completeness = ch.split_completeness(parts, readings, t.course_points,
+                                         seen=ch.seen_splits(segments))
     complete = ch.complete_participations(completeness, t.race_events, event_types)
-    return ch.cohort_segment_rows(segment_times(readings), complete)
+    return ch.cohort_segment_rows(segments, complete)
 
 
 def model_data(matrix: DataFrame, splits=MODEL_SPLITS) -> ModelData:
