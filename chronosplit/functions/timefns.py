@@ -41,7 +41,3 @@ def age_years(instant: Column, birth_date: Column) -> Column:
     birth_micros = F.unix_date(birth_date).cast("long") * F.lit(86_400_000_000)
     return (F.unix_micros(instant) - birth_micros).cast("double") / F.lit(1e6) / F.lit(SECONDS_PER_YEAR)
 
-
-def iso_instant(col: Column) -> Column:
-    """An ISO-8601 instant text (with zone) as a timestamp; null when unreadable."""
-    return F.try_to_timestamp(col)

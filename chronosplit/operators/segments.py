@@ -16,10 +16,6 @@ from chronosplit.config import PARTICIPATION, START_SPLIT
 from chronosplit.functions.timefns import ms_to_sec
 from chronosplit.operators.readings import current_readings
 
-SEGMENT_COLUMNS = ["reading_id", "athlete_id", "race_id", "event_id", "split", "net_sec",
-                   "prev_split", "time_split_sec"]
-
-
 def segment_times(readings: DataFrame, start_split: str = START_SPLIT) -> DataFrame:
     """One row per current reading with ``net_sec``, ``prev_split`` and ``time_split_sec``.
 

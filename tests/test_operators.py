@@ -307,6 +307,9 @@ def test_birthdate_join_keeps_versions_and_race_filter_reports_rows(spark):
     rows = spark.createDataFrame([("a", "R1"), ("b", "R2")], "athlete_id string, race_id string")
     ath = spark.createDataFrame([("a", "1990-01-01"), ("a", "1991-01-01")], "athlete_id string, birthdate string")
     assert enrich.attach_birthdate(rows, ath).count() == 3
+    inst = spark.createDataFrame([("R1", T0)], "race_id string, race_instant timestamp")
+    got = {r.athlete_id: r.race_instant for r in enrich.attach_race_instant(rows, inst).collect()}
+    assert got == {"a": T0, "b": None}
     kept, obs = enrich.filter_race(rows, "R1")
     assert kept.count() == 1 and obs.get["rows"] == 1
 
