@@ -93,13 +93,16 @@ def cohort_segment_rows(segments: DataFrame, complete: DataFrame,
             .select(*PARTICIPATION, "event_std", "split", "time_split_sec"))
 
 
-def split_matrix(rows: DataFrame, splits=MODEL_SPLITS, value: str = "time_split_sec") -> DataFrame:
+def split_matrix(rows: DataFrame, splits=MODEL_SPLITS, value: str = "time_split_sec",
+                 require_model_split: bool = False) -> DataFrame:
     """Long rows to one row per participation and one column per checkpoint.
 
     A conditional aggregate per checkpoint (what ``pivot`` expands to) with a
     guard: two rows of one participation for one checkpoint raise an error.
+    Every participation with a row appears; with ``require_model_split`` only
+    those with a row at one of ``splits``.
     """
-    model = rows.where(F.col("split").isin(*splits))
+    model = rows.where(F.col("split").isin(*splits)) if require_model_split else rows
     aggs, counts = [], []
     for i, s in enumerate(splits):
         aggs.append(F.max(F.when(F.col("split") == s, F.col(value))).alias(s))

@@ -272,7 +272,7 @@ def gap_model_data(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVE
     parts = (t.participations.select(*PARTICIPATION).dropDuplicates()
              .join(events.select("event_id", "event_std"), "event_id"))
     rows = ch.cohort_segment_rows(segment_times(t.checkpoint_times), parts)
-    return model_data(ch.split_matrix(rows, splits), splits)
+    return model_data(ch.split_matrix(rows, splits, require_model_split=True), splits)
 
 
 def gap_cells(md: ModelData, splits=MODEL_SPLITS) -> DataFrame:

@@ -155,7 +155,7 @@ mx AS (
          max(time_split_sec) FILTER (WHERE split = '15K') AS "15K",
          max(time_split_sec) FILTER (WHERE split = '20K') AS "20K",
          max(time_split_sec) FILTER (WHERE split = 'Meta') AS "Meta"
-  FROM cohort WHERE split IN ('5K', '10K', '15K', '20K', 'Meta')
+  FROM cohort
   GROUP BY athlete_id, race_id, event_id)"""
 
 SPLIT_MATRIX = "WITH" + _MATRIX + "\nSELECT * FROM mx"
