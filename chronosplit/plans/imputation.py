@@ -203,16 +203,26 @@ def run_knn_impute_fixed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.errors_by_split(evals, with_all=True)
 
 
+def restrict(md: ModelData, race_id: str) -> ModelData:
+    """The model data of one race (every part of it is computed per race)."""
+    only = F.col("race_id") == race_id
+    return ModelData(md.matrix.where(only), md.stats_wide.where(only), md.stats.where(only),
+                     md.z.where(only))
+
+
 def tuned_run(spark: SparkSession, tables_dir: str, race_id: str | None = None,
               event_types=DEFAULT_EVENT_TYPES, fraction=MASK_FRACTION, seed=MASK_SEED,
-              out_name: str = "tuned_run") -> tuple[DataFrame, DataFrame, ModelData, Masked]:
+              out_name: str = "tuned_run", md: ModelData | None = None
+              ) -> tuple[DataFrame, DataFrame, ModelData, Masked]:
     """Grid search on one shared mask, then the best setting's evaluation.
 
     The best setting is refitted on the same mask; its neighbours are those of
     the grid search, so the refit costs no second search.  Returns the per-cell
-    evaluations of the best setting and the grid scores.
+    evaluations of the best setting and the grid scores.  ``md`` may carry
+    model data already built; otherwise it is built, for ``race_id`` only when
+    given (the race filter reaches the scans).
     """
-    md = build_model_data(spark, tables_dir, event_types, race_id)
+    md = md or build_model_data(spark, tables_dir, event_types, race_id)
     m = hide_cells(md, fraction, seed, min_rows=1)
     evals = cut_lineage(grid_evaluation(md, m), "grid_evaluation")
     scores = ev.grid_scores(evals)
@@ -224,9 +234,8 @@ def tuned_run(spark: SparkSession, tables_dir: str, race_id: str | None = None,
     return final, scores, md, m
 
 
-def default_tuned_race(spark: SparkSession, tables_dir: str) -> str:
+def default_tuned_race(md: ModelData) -> str:
     """The race with the most complete cohort rows (ties to the smaller race_id)."""
-    md = build_model_data(spark, tables_dir)
     row = (mk.complete_rows(md.matrix).groupBy("race_id").count()
            .orderBy(F.col("count").desc(), F.col("race_id")).first())
     if row is None:
@@ -241,8 +250,12 @@ def run_knn_impute_tuned_run(spark: SparkSession, tables_dir: str,
     Writes the grid scores, the worst cells and the velocity table of the race.
     """
     from chronosplit.plans.features import velocity_table
-    race_id = race_id or default_tuned_race(spark, tables_dir)
-    final, scores, md, m = tuned_run(spark, tables_dir, race_id)
+    md = None
+    if race_id is None:
+        everything = build_model_data(spark, tables_dir)
+        race_id = default_tuned_race(everything)
+        md = restrict(everything, race_id)
+    final, scores, md, m = tuned_run(spark, tables_dir, race_id, md=md)
     if m.cells.limit(1).count() == 0:
         raise ValueError(f"race {race_id}: no complete split-matrix row to evaluate")
     publish(velocity_table(spark, tables_dir, race_id), lake_path(spark, "tuned_run", "velocity"))

@@ -25,9 +25,9 @@ def run_finish_time_prediction(spark: SparkSession, tables_dir: str) -> DataFram
                        lake_path(spark, "finish_prediction", "examples"))
     model, mean_age = pr.fit_model(examples.where(~examples.held_out))
     model.write().overwrite().save(lake_path(spark, "finish_prediction", "model"))
-    preds = publish(pr.predict(model, mean_age, examples.where(examples.held_out)),
-                    lake_path(spark, "finish_prediction", "held_out"))
-    publish(pr.heldout_errors(preds), lake_path(spark, "finish_prediction", "held_out_error"))
+    preds = pr.predict(model, mean_age, examples.where(examples.held_out))
+    pr.heldout_errors(preds).write.mode("overwrite").parquet(
+        lake_path(spark, "finish_prediction", "held_out_error"))
     return preds.select("athlete_id", "race_id", "event_id", "predicted_finish_sec")
 
 
