@@ -23,7 +23,8 @@ READING_OUT = ["reading_id", "athlete_id", "race_id", "event_id", "split", "netT
                "ingested_at"]
 
 
-def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends each distinct valid reading once to the lake and quarantines readings whose
     split is not on the event's course.
 
@@ -35,7 +36,7 @@ def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str) -> DataFr
     course = (read_table(spark, tables_dir, "course_points")
               .select("event_id", "split").dropDuplicates()
               .withColumn("_valid", F.lit(True)))
-    readings = (read_stream(spark, tables_dir, "checkpoint_times")
+    readings = (read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger)
                 .dropDuplicates(["reading_id"])
                 .join(course, ["event_id", "split"], "left"))
     writer = batch_writer(home, {
@@ -50,11 +51,12 @@ def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select(*READING_OUT)
 
 
-def run_stream_issue_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_issue_ingest(spark: SparkSession, tables_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Unwraps arriving issue documents into one row per issue through the exactly-once
     Parquet file sink."""
     home = stream_home(spark, "issue_ingest", tables_dir)
-    issues = docs.scan_issues(read_stream(spark, tables_dir, "issue_docs"))
+    issues = docs.scan_issues(read_stream(spark, tables_dir, "issue_docs", max_files_per_trigger))
     process_available(issues.writeStream.format("parquet").option("path", f"{home}/issues"),
                         f"{home}/_checkpoint")
     return spark.read.parquet(f"{home}/issues").select(*docs.ISSUE_COLUMNS)
@@ -80,7 +82,8 @@ def _write_log(df: DataFrame, path: str) -> None:
      .partitionBy("bucket", "batch_id").parquet(path))
 
 
-def maintain_current_readings(spark: SparkSession, tables_dir: str, home: str, derive) -> None:
+def maintain_current_readings(spark: SparkSession, tables_dir: str, home: str, derive,
+                              max_files_per_trigger: int | None = None) -> None:
     """Keep the current reading of every (participation, checkpoint) up to date as readings arrive.
 
     A streaming aggregation holds the latest reading per checkpoint in the
@@ -91,7 +94,7 @@ def maintain_current_readings(spark: SparkSession, tables_dir: str, home: str, d
     writes the outputs derived from them.
     """
     current_path = f"{home}/current"
-    changes = (read_stream(spark, tables_dir, "checkpoint_times")
+    changes = (read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger)
                .groupBy(*PARTICIPATION, "split")
                .agg(F.max(F.struct("ingested_at", "reading_id", "netTime")).alias("_c"))
                .select(*PARTICIPATION, "split", "_c.reading_id", "_c.ingested_at", "_c.netTime"))
@@ -123,7 +126,8 @@ SEGMENT_LOG_SCHEMA = ("reading_id long, athlete_id string, race_id string, event
                       "net_sec double, prev_split string, time_split_sec double, bucket int, batch_id long")
 
 
-def run_live_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_live_segment_times(spark: SparkSession, tables_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Segment times kept up to date per participation as readings arrive.
 
     Every batch recomputes the segments of the participations it touched, late
@@ -137,7 +141,7 @@ def run_live_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
             {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
         _write_log(segs, f"{home}/segments")
 
-    maintain_current_readings(spark, tables_dir, home, derive)
+    maintain_current_readings(spark, tables_dir, home, derive, max_files_per_trigger)
     log = spark.read.schema(SEGMENT_LOG_SCHEMA).parquet(f"{home}/segments")
     return latest_versions(log).select("reading_id", *PARTICIPATION, "split", "net_sec", "prev_split",
                                        "time_split_sec")
@@ -163,7 +167,8 @@ FURTHEST_LOG_SCHEMA = ("athlete_id string, race_id string, event_id string, last
                        "last_position int, net_sec double, bucket int, batch_id long")
 
 
-def run_live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_live_race_positions(spark: SparkSession, tables_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Live standings: each batch updates the furthest checkpoint of the participations it
     touched; places are ranked over the latest state of every participation."""
     home = stream_home(spark, "live_positions", tables_dir)
@@ -182,7 +187,7 @@ def run_live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
             {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
         _write_log(out, f"{home}/furthest")
 
-    maintain_current_readings(spark, tables_dir, home, derive)
+    maintain_current_readings(spark, tables_dir, home, derive, max_files_per_trigger)
     log = spark.read.schema(FURTHEST_LOG_SCHEMA).parquet(f"{home}/furthest")
     return standings(latest_versions(log))
 
@@ -191,22 +196,24 @@ COUNTS_SCHEMA = "race_id string, split string, window_start timestamp, passes lo
 
 
 def run_live_checkpoint_counts(spark: SparkSession, tables_dir: str,
-                               max_delay: str = "1 hour", window: str = "5 minutes") -> DataFrame:
+                               max_delay_sec: int = 3600, window: str = "5 minutes",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Passes per race, checkpoint and five-minute window of pass time.
 
-    Readings arriving more than ``max_delay`` after their pass are dropped.
-    Repeats (identical copies, same arrival instant) are removed by a
-    deduplication bounded by a watermark on the arrival time, and the window
-    counts are kept in streaming state; each batch writes the counts it
-    changed, and a window is final once the arrival watermark has passed its
-    end plus the allowed delay.
+    A reading counts when it arrived at most ``max_delay_sec`` after its pass;
+    later ones are dropped by that rule, reading by reading.  Repeats are
+    removed by a streaming deduplication on ``reading_id`` and the window
+    counts live in the state store; neither uses an event-time watermark,
+    because files of different races and days may arrive in any order and a
+    watermark would discard valid readings of an earlier race.  Each batch
+    writes the counts it changed; the result is the latest count per window.
     """
     home = stream_home(spark, "live_counts", tables_dir)
-    delay_ok = (F.unix_micros("ingested_at") - F.unix_micros("rawTime")) <= F.lit(3_600_000_000)
-    counted = (read_stream(spark, tables_dir, "checkpoint_times")
-               .withWatermark("ingested_at", max_delay)
-               .dropDuplicates(["reading_id", "ingested_at"])
+    delay_ok = ((F.unix_micros("ingested_at") - F.unix_micros("rawTime"))
+                <= F.lit(max_delay_sec * 1_000_000))
+    counted = (read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger)
                .where(F.col("rawTime").isNotNull() & delay_ok)
+               .dropDuplicates(["reading_id"])
                .groupBy("race_id", "split", F.window("rawTime", window).alias("w"))
                .agg(F.count(F.lit(1)).alias("passes"))
                .select("race_id", "split", F.col("w.start").alias("window_start"), "passes"))
@@ -217,7 +224,8 @@ def run_live_checkpoint_counts(spark: SparkSession, tables_dir: str,
             .agg(F.max_by("passes", "batch_id").alias("passes")))
 
 
-def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Merges athlete documents into the checkpoint lake table as they arrive.
 
     Each batch appends its normalised document checkpoints (and quarantines
@@ -235,7 +243,7 @@ def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str) -> Data
         return (ad.athlete_rows(batch).where(F.col("athlete_id").isNull())
                 .select("file_name", "element_no", "body", F.lit("null_athlete_id").alias("reason")))
 
-    stream = read_stream(spark, tables_dir, "athlete_docs")
+    stream = read_stream(spark, tables_dir, "athlete_docs", max_files_per_trigger)
     process_available(stream.writeStream.foreachBatch(batch_writer(home, {
         "doc_checkpoints": doc_rows, "quarantine": quarantined})), f"{home}/_checkpoint")
     log = read_log(spark, f"{home}/doc_checkpoints",

@@ -41,3 +41,38 @@ def test_docs_stream_upsert_equals_batch_upsert(spark):
     d = data_dir("odd")
     batch = run_upsert_athlete_docs(spark, d).toPandas()
     assert_same_rows(jobs.run_stream_athlete_docs_upsert(spark, d).toPandas(), batch)
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, tmp_path_factory):
+    """The odd tables with readings and documents split into several files each, in a
+    shuffled order, so that a stream sees them over many batches and late readings
+    and corrections arrive before or after the readings they replace."""
+    from pyspark.sql import functions as F
+
+    from chronosplit.sources.tables import SCHEMAS, read_table
+
+    src = data_dir("odd")
+    out = str(tmp_path_factory.mktemp("split-tables"))
+    for name in SCHEMAS:
+        df = read_table(spark, src, name)
+        parts = 6 if name in ("checkpoint_times", "athlete_docs", "issue_docs") else 1
+        (df.repartition(parts, F.xxhash64(*df.columns)).write.mode("overwrite")
+         .parquet(f"{out}/{name}.parquet"))
+    return out
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
+def test_stream_over_many_batches(spark, split_tables, job, sql):
+    expected = duck_for(data_dir("odd")).execute(sql).df()
+    assert_same_rows(job(spark, split_tables, max_files_per_trigger=1).toPandas(), expected)
+
+
+def test_docs_stream_over_many_batches(spark, split_tables):
+    from chronosplit.plans.documents import run_scan_issue_docs, run_upsert_athlete_docs
+
+    d = data_dir("odd")
+    assert_same_rows(jobs.run_stream_issue_ingest(spark, split_tables, max_files_per_trigger=1).toPandas(),
+                     run_scan_issue_docs(spark, d).toPandas())
+    assert_same_rows(jobs.run_stream_athlete_docs_upsert(spark, split_tables, max_files_per_trigger=1).toPandas(),
+                     run_upsert_athlete_docs(spark, d).toPandas())
