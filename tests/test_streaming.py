@@ -76,3 +76,27 @@ def test_docs_stream_over_many_batches(spark, split_tables):
                      run_scan_issue_docs(spark, d).toPandas())
     assert_same_rows(jobs.run_stream_athlete_docs_upsert(spark, split_tables, max_files_per_trigger=1).toPandas(),
                      run_upsert_athlete_docs(spark, d).toPandas())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
+def test_stream_resumes_when_more_files_arrive(spark, split_tables, tmp_path, job, sql):
+    """Half of the reading files, a run, the other half, a second run: the second
+    run resumes from the saved progress and ends in the full result."""
+    import glob
+    import os
+    import shutil
+
+    src = str(tmp_path / "tables")
+    for table in glob.glob(f"{split_tables}/*.parquet"):
+        if not table.endswith("checkpoint_times.parquet"):
+            shutil.copytree(table, os.path.join(src, os.path.basename(table)))
+    files = sorted(glob.glob(f"{split_tables}/checkpoint_times.parquet/part-*"))
+    target = os.path.join(src, "checkpoint_times.parquet")
+    os.makedirs(target)
+    for f in files[: len(files) // 2]:
+        shutil.copy(f, target)
+    job(spark, src, max_files_per_trigger=1).collect()
+    for f in files[len(files) // 2:]:
+        shutil.copy(f, target)
+    expected = duck_for(data_dir("odd")).execute(sql).df()
+    assert_same_rows(job(spark, src, max_files_per_trigger=1).toPandas(), expected)
