@@ -719,3 +719,26 @@ first_three AS (SELECT * FROM s WHERE race_key = (SELECT min(race_key) FROM s)
                 ORDER BY file_name, element_no LIMIT 3),
 p AS (SELECT race_key, list(body ORDER BY file_name, element_no) AS preview FROM first_three GROUP BY race_key)
 SELECT c.race_key, c.n_records, p.preview FROM c LEFT JOIN p USING (race_key)"""
+
+CORRECTION_IMPACT = "WITH" + _CORRECTIONS + "," + _RACE_KEYS + "," + _CURRENT + "," + _LATEST_PART + """,
+latest AS (SELECT * FROM (
+  SELECT corr.*, rk.race_id,
+         row_number() OVER (PARTITION BY corr.athlete_id, rk.race_id, corr.split_name
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM corr JOIN rk USING (race_key) WHERE split_time IS NOT NULL) WHERE rn = 1),
+rows AS (
+  SELECT lp.athlete_id, lp.race_id, lp.event_id, cur.time AS time_before,
+         coalesce(l.split_time, cur.time) AS time_after, l.issue_id
+  FROM lp JOIN cur USING (athlete_id, race_id, event_id)
+  LEFT JOIN latest l ON l.athlete_id = lp.athlete_id AND l.race_id = lp.race_id AND l.split_name = 'Meta'
+  WHERE lp.status = 'finished' AND cur.split = 'Meta'),
+pb AS (SELECT athlete_id, race_id, event_id,
+              rank() OVER (PARTITION BY event_id ORDER BY time_before)::INT AS place_before
+       FROM rows WHERE time_before IS NOT NULL),
+pa AS (SELECT athlete_id, race_id, event_id,
+              rank() OVER (PARTITION BY event_id ORDER BY time_after)::INT AS place_after
+       FROM rows WHERE time_after IS NOT NULL)
+SELECT r.athlete_id, r.race_id, r.event_id, r.time_before, r.time_after, pb.place_before, pa.place_after,
+       r.issue_id
+FROM rows r LEFT JOIN pb USING (athlete_id, race_id, event_id) LEFT JOIN pa USING (athlete_id, race_id, event_id)
+WHERE r.time_before IS DISTINCT FROM r.time_after OR pb.place_before IS DISTINCT FROM pa.place_after"""

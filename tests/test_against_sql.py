@@ -114,6 +114,7 @@ def test_gap_and_tuned_jobs_match_reference_sql(spark, folder, job, sql):
 from chronosplit.plans import lake  # noqa: E402
 
 WHOLE = [
+    (results.run_correction_impact_on_results, ref.CORRECTION_IMPACT),
     (documents.run_normalize_athlete_docs, ref.NORMALIZE_ATHLETE_DOCS),
     (documents.run_upsert_athlete_docs, ref.UPSERT_ATHLETE_DOCS),
     (documents.run_preview_races, ref.PREVIEW_RACES),
