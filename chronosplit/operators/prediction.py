@@ -55,7 +55,7 @@ def fit_model(train: DataFrame) -> tuple[PipelineModel, float]:
     assembler = VectorAssembler(inputCols=["net_5K", "net_10K", "net_15K", "age_f", "age_missing"],
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
-                          loss="huber", regParam=0.0)
+                          loss="huber", regParam=0.0, maxIter=40)
     model = Pipeline(stages=[assembler, lr]).fit(with_age(train, mean_age))
     return model, mean_age
 

@@ -48,17 +48,21 @@ def cohort_rows(t: Tables, event_types=DEFAULT_EVENT_TYPES, race_id: str | None
     return ch.cohort_segment_rows(segments, complete)
 
 
-def model_data(matrix: DataFrame, splits=MODEL_SPLITS) -> ModelData:
-    matrix = cut_lineage(matrix, "split_matrix")
+def model_data(matrix: DataFrame, splits=MODEL_SPLITS, materialize: bool = True) -> ModelData:
+    """Scaler and standardised matrix; ``materialize`` saves the matrix first, which
+    pays off when it feeds several stages (masking, donors, truth lookups)."""
+    if materialize:
+        matrix = cut_lineage(matrix, "split_matrix")
     stats_wide = sc.scaler_stats_wide(matrix, splits)
     return ModelData(matrix, stats_wide, sc.scaler_stats(matrix, splits),
                      sc.standardize(matrix, stats_wide, splits))
 
 
 def build_model_data(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVENT_TYPES,
-                     race_id: str | None = None, splits=MODEL_SPLITS) -> ModelData:
+                     race_id: str | None = None, splits=MODEL_SPLITS,
+                     materialize: bool = True) -> ModelData:
     rows = cohort_rows(Tables(spark, tables_dir), event_types, race_id)
-    return model_data(ch.split_matrix(rows, splits), splits)
+    return model_data(ch.split_matrix(rows, splits), splits, materialize)
 
 
 @dataclass
@@ -115,15 +119,16 @@ def run_split_matrix_missing_summary(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_split_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_model_data(spark, tables_dir).stats
+    return build_model_data(spark, tables_dir, materialize=False).stats
 
 
 def run_standardize_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_model_data(spark, tables_dir).z
+    return build_model_data(spark, tables_dir, materialize=False).z
 
 
 def run_mask_split_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hide_cells(build_model_data(spark, tables_dir)).cells
+    md = build_model_data(spark, tables_dir, materialize=False)
+    return mk.mask_cells(mk.complete_rows(md.z))
 
 
 def run_split_nearest_donors(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
