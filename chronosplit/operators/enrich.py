@@ -1,10 +1,10 @@
-"""Joins that enrich checkpoint rows, kept in the exact forms the analysis notebooks used.
+"""Joins that enrich checkpoint rows, in their plainest forms.
 
 ``join_splits_by_event`` matches on (athlete_id, event_id) only and
 ``attach_birthdate`` on athlete_id only, so an event id shared by two races or an
-athlete with several versions multiplies rows; the split matrix then refuses the
-duplicates.  The jobs themselves join on the full participation key and on the
-current athlete version.
+athlete with several versions multiplies rows, and the split matrix then refuses
+the duplicates.  They suit data known to be clean; the jobs join on the full
+participation key and on the current athlete version.
 """
 
 from __future__ import annotations

@@ -19,8 +19,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from chronosplit.sources.tables import SCHEMAS  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -46,6 +44,9 @@ def spark():
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB views named like the race tables over the Parquet files of ``folder``."""
+    from chronosplit.sources.tables import SCHEMAS
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
