@@ -27,27 +27,29 @@ def rejection_reasons(df: DataFrame, name: str) -> F.Column:
 def run_race_tables_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads the six race tables with declared schemas, writes kept rows as lake tables
     (athletes with a parsed ``birth_date``) and rejected rows, with table name and reason,
-    to a quarantine table; returns the row counts per table."""
-    counts = []
-    quarantine = lake_path(spark, "ingest", "quarantine")
-    for i, name in enumerate(RACE_TABLES):
+    to one quarantine table; returns the row counts per table.
+
+    One write per lake table, one write for the whole quarantine and one aggregate
+    for every count.
+    """
+    rejected, tallies = [], []
+    for name in RACE_TABLES:
         df = read_table(spark, tables_dir, name)
         flagged = df.withColumn("_reason", rejection_reasons(df, name))
         kept = flagged.where(F.col("_reason").isNull()).drop("_reason")
         if name == "athletes":
             kept = kept.withColumn("birth_date", iso_date(F.col("birthdate")))
         kept.write.mode("overwrite").parquet(lake_path(spark, "ingest", "tables", name))
-        rejected = flagged.where(F.col("_reason").isNotNull()).select(
+        rejected.append(flagged.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"))
-        rejected.write.mode("overwrite" if i == 0 else "append").parquet(quarantine)
-        n_kept = spark.read.parquet(lake_path(spark, "ingest", "tables", name)).count()
-        counts.append((name, n_kept))
-    q = spark.read.parquet(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("q"))
-    kept_df = spark.createDataFrame(counts, "table_name string, rows_kept bigint")
-    return (kept_df.join(q, "table_name", "left")
-            .select("table_name", (F.col("rows_kept") + F.coalesce("q", F.lit(0))).alias("rows_read"),
-                    "rows_kept", F.coalesce("q", F.lit(0)).alias("rows_quarantined")))
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row")))
+        tallies.append(flagged.select(F.lit(name).alias("table_name"), "_reason"))
+    reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(
+        lake_path(spark, "ingest", "quarantine"))
+    return (reduce(DataFrame.unionByName, tallies).groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("rows_read"),
+                 F.count_if(F.col("_reason").isNull()).alias("rows_kept"),
+                 F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")))
 
 
 def row_checksum(df: DataFrame) -> DataFrame:
