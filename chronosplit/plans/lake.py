@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronosplit.functions.timefns import iso_date
 from chronosplit.session import lake_path
-from chronosplit.sources.sinks import (EXPORT_NULL, csv_read_schema, flatten_for_csv, read_csv,
+from chronosplit.sources.sinks import (EXPORT_NULL, csv_columns, csv_read_schema, read_csv,
                                        write_csv_gzip)
 from chronosplit.sources.tables import KEY_COLUMNS, RACE_TABLES, SCHEMAS, read_table
 
@@ -52,9 +52,13 @@ def run_race_tables_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")))
 
 
+def _row_hash(cols) -> F.Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))
+
+
 def row_checksum(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint of a multiset of rows: count and a bounded hash sum."""
-    h = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(2_147_483_647))
+    h = _row_hash([F.col(f"`{c}`") for c in df.columns])
     return df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h"))
 
 
@@ -70,12 +74,15 @@ def run_export_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_csv_gzip(df, csv_path)
         pq = spark.read.schema(SCHEMAS[name]).parquet(pq_path)
         csv = read_csv(spark, csv_path, csv_read_schema(SCHEMAS[name]), EXPORT_NULL)
-        want_pq = row_checksum(df).first()
-        want_csv = row_checksum(flatten_for_csv(df)).first()
+        # Both fingerprints of the source (as stored, and as CSV text) in one pass.
+        src = df.select(_row_hash([F.col(f"`{c}`") for c in df.columns]).alias("_h_pq"),
+                        _row_hash(csv_columns(df)).alias("_h_csv"))
+        want = src.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_h_pq"), F.lit(0)).alias("h_pq"),
+                       F.coalesce(F.sum("_h_csv"), F.lit(0)).alias("h_csv")).first()
         got_pq, got_csv = row_checksum(pq).first(), row_checksum(csv).first()
-        if want_pq != got_pq:
+        if (want["n"], want["h_pq"]) != (got_pq["n"], got_pq["h"]):
             raise RuntimeError(f"{name}: Parquet copy differs from the source")
-        if want_csv != got_csv:
+        if (want["n"], want["h_csv"]) != (got_csv["n"], got_csv["h"]):
             raise RuntimeError(f"{name}: CSV copy differs from the source")
         out += [(name, "parquet", got_pq["n"]), (name, "csv_gzip", got_csv["n"])]
     return spark.createDataFrame(out, "table_name string, format string, rows_written bigint")

@@ -24,15 +24,20 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return back.select(*df.columns)
 
 
-def flatten_for_csv(df: DataFrame) -> DataFrame:
-    """Columns CSV cannot hold (arrays, maps, structs) become their JSON text."""
+def csv_columns(df: DataFrame) -> list:
+    """Column expressions of ``df`` as CSV holds them: arrays, maps and structs as JSON text."""
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.to_json(F.col(f"`{field.name}`")).alias(field.name))
         else:
             cols.append(F.col(f"`{field.name}`"))
-    return df.select(*cols)
+    return cols
+
+
+def flatten_for_csv(df: DataFrame) -> DataFrame:
+    """Columns CSV cannot hold (arrays, maps, structs) become their JSON text."""
+    return df.select(*csv_columns(df))
 
 
 def csv_read_schema(schema: T.StructType) -> T.StructType:

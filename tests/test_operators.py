@@ -337,3 +337,12 @@ def test_dropout_points_and_pace_profile(spark):
     prof = {r.split: r for r in results.pace_profile(rd, course).collect()}
     assert prof["5K"].runners == 2 and prof["5K"].mean_min_per_km == pytest.approx((5 + 4) / 2)
     assert prof["10K"].runners == 1 and prof["10K"].p50_min_per_km == pytest.approx(4.0)
+
+
+def test_row_checksum_ignores_order_but_not_values(spark):
+    from chronosplit.plans.lake import row_checksum
+    a = spark.createDataFrame([(1, "x", ["p"]), (2, "y", None), (2, "y", None)], "i int, s string, c array<string>")
+    b = spark.createDataFrame([(2, "y", None), (1, "x", ["p"]), (2, "y", None)], a.schema)
+    c = spark.createDataFrame([(1, "x", ["q"]), (2, "y", None), (2, "y", None)], a.schema)
+    assert row_checksum(a).first() == row_checksum(b).first()
+    assert row_checksum(a).first() != row_checksum(c).first()
