@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from chronosplit.operators import knn
 from chronosplit.operators.segments import segment_times
 from chronosplit.plans import imputation
@@ -13,7 +15,8 @@ CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text, without attribute ids."""
+    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
 
 
 def test_segments_shuffle_once_and_prune_columns(spark):
