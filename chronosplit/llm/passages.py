@@ -140,5 +140,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
             yield batch.drop(columns=["_key", "starts"]).assign(n_words=counts, n_removed=removed, kept_text=kept)
 
-    schema = base.schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    schema = base.selectExpr("*", "0L n_words", "0L n_removed", "'' kept_text").schema
     return touched.unionByName(whole).mapInPandas(cut, schema)

@@ -211,7 +211,7 @@ def _batch(lanes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return used, index.T, mask.T.astype(np.float32)
 
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 600, texts_a_step: tuple[int, int] = (24, 12),
+def train(texts: list[str], toxic: np.ndarray, steps: int = 350, texts_a_step: tuple[int, int] = (24, 12),
           windows_a_text: int = 8, seed: int = 7) -> AttentionGru:
     """Fit the network with Adam; in each step a text learns through its most toxic window.
 
@@ -296,6 +296,6 @@ def score_toxicity(docs: DataFrame, model: AttentionGru, threshold: float = 0.7)
         for batch in batches:
             yield batch.assign(score=shared.value.score(batch["text"].tolist()).astype(float))
 
-    schema = base.schema.add("score", "double")
+    schema = base.withColumn("score", F.lit(0.0)).schema
     return base.mapInPandas(run, schema).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
