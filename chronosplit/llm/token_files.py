@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 MAGIC = b"TIDZ"
 NO_ID = -2**63
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 """A task forgets the words it has encoded when it holds this many, which bounds its memory."""
 
 _encoders: dict[tuple[str, bool], "Encoder"] = {}
@@ -41,19 +41,30 @@ class Encoder:
     """Encodes texts to the bytes of their ids with a tokenizer file.
 
     ``by_word`` is for tokenizers whose ids of a text are those of the words between
-    its white space, one after another: each word is then encoded once.
+    its white space, one after another: each word is then encoded once.  New words go
+    to the tokenizer together, with ``MARK`` between them to tell their ids apart.
     """
 
+    MARK = "~"
+
     def __init__(self, tokenizer_file: str, by_word: bool) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word = Tokenizer.from_file(tokenizer_file), by_word
         self.known: dict[bytes, bytes] = {}
+        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.tokenizer.encode(f" {self.MARK} ".join(words), add_special_tokens=False).ids, "<u4")
+        marks = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ids[:0]
+        if len(marks) != len(words) - 1:
+            return self._encode(words)
+        return [ids[a:b].tobytes() for a, b in zip([0, *(marks + 1)], [*marks, len(ids)], strict=True)]
+
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         for first in range(0, len(texts), 64):
             part = [t or "" for t in texts[first:first + 64]]
@@ -64,7 +75,9 @@ class Encoder:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             fresh = list(set().union(*words).difference(self.known))
-            self.known.update(zip(fresh, self._encode([w.decode() for w in fresh]), strict=True))
+            for k in range(0, len(fresh), 500):
+                some = fresh[k:k + 500]
+                self.known.update(zip(some, self._encode_words([w.decode() for w in some]), strict=True))
             for doc in words:
                 yield b"".join(map(self.known.__getitem__, doc))
 
