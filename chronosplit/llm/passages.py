@@ -2,7 +2,8 @@
 
 A window of 20 words is removed when the same words start earlier, in a smaller
 ``doc_id`` or before it in its own text.  The corpus is its own reference, so its index
-cannot be held whole by every task.  Instead three passes narrow it down:
+cannot be held whole by every task.  Instead three passes narrow it down, over the first
+of each set of equal texts (the others go whole):
 
 1. every window names an anchor, the smallest hash of the 8-word runs inside it; equal
    windows name equal anchors, and neighbouring windows mostly share one.  Counting
@@ -116,9 +117,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     stay.  Null texts have no words, and texts shorter than a window stay whole.  Rows
     equal in id and text are one document and keep the same words.
     """
-    found = cut_lineage(repeated_windows(docs, window), "repeats")
     base = docs.drop("n_words", "n_removed", "kept_text")
-    keyed = base.withColumn("_key", F.xxhash64("text"))
+    keyed, here = base.withColumn("_key", F.xxhash64("text")), F.struct("doc_id")
+    equal = cut_lineage(keyed.groupBy("_key").agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
+                        .where("_first <> _last").select(F.col("_key").alias("_equal"), "_first"), "copies")
+    keyed = (keyed.join(broadcast_within(equal), F.col("_key") == F.col("_equal"), "left")
+             .withColumn("_copy", F.coalesce(here > F.col("_first"), F.lit(False))).drop("_equal", "_first"))
+    found = cut_lineage(repeated_windows(keyed.where("not _copy"), window), "repeats")
     there = found.withColumnsRenamed({"doc_id": "_doc", "text_key": "_text_key"})
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text_key"))
     hit = broadcast_within(there.select("_doc", "_text_key"))
@@ -128,17 +133,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"], strict=True):
+            for text, copy, starts in zip(batch["text"], batch["_copy"], batch["starts"], strict=True):
                 words = byte_words(text)
                 counts.append(len(words))
-                if starts is not None:
+                if copy and len(words) >= window:
+                    words = []
+                elif starts is not None:
                     edge = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edge, starts, 1)
                     np.add.at(edge, np.asarray(starts) + window, -1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
-            yield batch.drop(columns=["_key", "starts"]).assign(n_words=counts, n_removed=removed, kept_text=kept)
+            yield batch.drop(columns=["_key", "_copy", "starts"]).assign(n_words=counts, n_removed=removed, kept_text=kept)
 
     schema = base.selectExpr("*", "0L n_words", "0L n_removed", "'' kept_text").schema
     return touched.unionByName(whole).mapInPandas(cut, schema)
