@@ -66,8 +66,9 @@ def _describe(words: int):
                 mins = signature(shingles)
                 bands = np.ascontiguousarray(ngram_hashes(mins.astype(np.uint64), ROWS)[::ROWS])
                 rows.append((len(shingles), _node(shingles), mins.tobytes(), bands.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "mins", "bands"])
-            out["node"] = out["node"].astype("Int64")
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "mins", "bands"], dtype=object)
+            out["node"] = pd.array(out["node"].tolist(), "Int64")
+            out["n_shingles"] = out["n_shingles"].astype("int64")
             yield pd.concat([batch[["doc_id", "text_key"]].reset_index(drop=True), out], axis=1)
     return run
 
