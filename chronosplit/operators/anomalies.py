@@ -26,16 +26,17 @@ def pace_anomalies(readings: DataFrame, course_points: DataFrame, participations
                    max_kmh: float = 25.0, pace_factor: float = 2.5) -> DataFrame:
     course = (course_points.select("event_id", "split", "position", "distance")
               .dropDuplicates(["event_id", "split"]))
-    course_len = course_points.groupBy("event_id").agg(
-        F.countDistinct("position").alias("_n_course"))
     cur = current_readings(readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at",
                                            "netTime").repartition(*PARTICIPATION), ["netTime"])
-    on = cur.where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])
-    w = Window.partitionBy(*PARTICIPATION).orderBy("position")
+    on = cur.join(course, ["event_id", "split"])
+    before = (Window.partitionBy(*PARTICIPATION).orderBy("position")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    timed = F.when(F.col("netTime").isNotNull(), F.struct("distance", "netTime"))
+    last = F.last(timed, ignorenulls=True).over(before)
     seg = on.select(
         *PARTICIPATION, "split", "position",
-        ((F.col("distance") - F.lag("distance").over(w)) / 1000.0).alias("km"),
-        ((F.col("netTime") - F.lag("netTime").over(w)) / 3_600_000.0).alias("hours"))
+        ((F.col("distance") - last["distance"]) / 1000.0).alias("km"),
+        ((F.col("netTime") - last["netTime"]) / 3_600_000.0).alias("hours"))
     seg = seg.withColumn("kmh", F.when((F.col("hours") > 0) & (F.col("km") > 0),
                                        F.col("km") / F.col("hours")))
     seg = seg.withColumn("pace", F.when(F.col("km") > 0, F.col("hours") / F.col("km")))
@@ -47,7 +48,7 @@ def pace_anomalies(readings: DataFrame, course_points: DataFrame, participations
                 F.percentile_approx("pace", 0.5).alias("_median_pace"),
                 F.collect_list("pace").alias("_paces")))
     parts = participations.select(*PARTICIPATION).dropDuplicates()
-    per = per.join(parts, list(PARTICIPATION), "left_semi").join(course_len, "event_id", "left")
+    per = per.join(parts, list(PARTICIPATION), "left_semi")
     missing = (F.col("_furthest") + 1 - F.col("_recorded")).cast("int")
     erratic = F.exists(F.col("_paces"), lambda p: (p > F.col("_median_pace") * pace_factor)
                        | (p * pace_factor < F.col("_median_pace")))

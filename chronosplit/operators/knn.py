@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronosplit.config import MODEL_SPLITS, PARTICIPATION
-from chronosplit.operators.broadcasts import broadcast_if_small
+from chronosplit.operators.per_key import saved_per_key
 
 DONOR_BLOCK_ROWS = 20_000
 RECEIVER_BLOCK_ROWS = 2_000
@@ -87,7 +87,7 @@ def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPL
 
     d_counts = matrix.groupBy(*group).agg(F.count(F.lit(1)).alias("_nd"))
     r_counts = receivers.groupBy(*group).agg(F.count(F.lit(1)).alias("_nr"))
-    blocks = broadcast_if_small(d_counts.join(r_counts, group).select(
+    blocks = saved_per_key(d_counts.join(r_counts, group).select(
         *group,
         F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(donor_block_rows))).cast("int").alias("_bd"),
         F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(receiver_block_rows))).cast("int").alias("_br")))
@@ -179,7 +179,7 @@ def impute_cells(matrix: DataFrame, cells: DataFrame, settings: list[tuple[int,
     all_cells = cells.select(*PARTICIPATION, "split", F.inline(grid))
     est = impute_settings(neighbours, settings)
     return (all_cells.join(est, [*PARTICIPATION, "split", "k", "weights"], "left")
-            .join(broadcast_if_small(split_means(matrix, splits)), ["race_id", "split"], "left")
+            .join(saved_per_key(split_means(matrix, splits)), ["race_id", "split"], "left")
             .select(*PARTICIPATION, "split", "k", "weights",
                     F.coalesce("imputed_z", "fallback_z").alias("imputed_z")))
 

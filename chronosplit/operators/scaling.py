@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronosplit.config import MODEL_SPLITS, PARTICIPATION
-from chronosplit.operators.broadcasts import broadcast_if_small
+from chronosplit.operators.per_key import saved_per_key
 
 
 def scaler_stats_wide(matrix: DataFrame, splits=MODEL_SPLITS) -> DataFrame:
@@ -38,9 +38,9 @@ def scaler_stats(matrix: DataFrame, splits=MODEL_SPLITS) -> DataFrame:
 def standardize(matrix: DataFrame, stats_wide: DataFrame, splits=MODEL_SPLITS) -> DataFrame:
     """z = (x - mean) / scale per race and checkpoint; null stays null.
 
-    The statistics hold one row per race and are broadcast behind a size check.
+    The statistics hold one row per race.
     """
-    joined = matrix.join(broadcast_if_small(stats_wide), "race_id")
+    joined = matrix.join(saved_per_key(stats_wide), "race_id")
     return joined.select(*PARTICIPATION, *[
         ((F.col(f"`{s}`") - F.col(f"`mean_{s}`")) / F.col(f"`scale_{s}`")).alias(s)
         for s in splits])

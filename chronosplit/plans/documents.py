@@ -13,7 +13,7 @@ from chronosplit.operators import profile as pf
 from chronosplit.operators.people import current_athletes, current_participations
 from chronosplit.session import lake_path
 from chronosplit.sources import documents as docs
-from chronosplit.sources.sinks import publish, read_csv, write_csv, write_json_lines
+from chronosplit.sources.sinks import publish, read_csv, write_csv
 from chronosplit.sources.tables import Tables
 
 
@@ -65,9 +65,7 @@ def run_normalize_issue_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish(hdr.select("file_name", "element_no", "item_no", "issue_id", "athlete_id",
                        *[docs.text_member(it, f"$.data.{f}").alias(f) for f in
                          ("name", "surname", "birthdate", "gender", "nationality", "club")])
-            .where(F.coalesce(*[F.col(f).isNotNull() for f in ("name", "surname", "birthdate",
-                                                                 "gender", "nationality", "club")])
-                   | F.lit(False)),
+            .where("coalesce(name, surname, birthdate, gender, nationality, club) is not null"),
             lake_path(spark, "issues", "athlete_patch"))
     ev = hdr.select("file_name", "element_no", "item_no", "issue_id",
                     F.posexplode(F.try_variant_get(it, "$.data.events", "array<variant>"))
@@ -227,14 +225,14 @@ def run_athlete_record_extract(spark: SparkSession, tables_dir: str, athlete_id:
         raise ValueError(f"athlete {athlete_id!r} has no record")
     issues = docs.scan_issues(t.issue_docs).where(F.col("athlete_id") == athlete_id)
     out = lake_path(spark, "athlete_extract")
-    write_json_lines(record.select(F.parse_json("body").alias("record")).select("record"),
-                     out + "/record")
-    write_json_lines(issues.orderBy("file_name", "element_no", "item_no")
-                     .select(F.parse_json("body").alias("issue")), out + "/issues")
+    order = ["file_name", "element_no", "item_no"]
+    line = F.to_json(F.parse_json("body")).alias("value")
+    record.select(line).write.mode("overwrite").text(out + "/record")
+    issues.orderBy(*order).select(line).write.mode("overwrite").text(out + "/issues")
     rec = record.select(F.lit("athlete").alias("kind"), "file_name", "element_no",
                         F.lit(0).alias("item_no"), "body")
     iss_rows = issues.select(F.lit("issue").alias("kind"), "file_name", "element_no", "item_no", "body")
-    return rec.unionByName(iss_rows)
+    return rec.unionByName(iss_rows).orderBy("kind", *order)
 
 
 def all_docs(t: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronosplit.config import (DEFAULT_EVENT_TYPES, GRID_K, GRID_WEIGHTS, MASK_FRACTION,
                                 MASK_SEED, MODEL_SPLITS, PARTICIPATION)
 from chronosplit.operators import cohort as ch
-from chronosplit.operators.broadcasts import broadcast_if_small
+from chronosplit.operators.per_key import saved_per_key
 from chronosplit.operators import evaluation as ev
 from chronosplit.operators import knn
 from chronosplit.operators import masking as mk
@@ -141,7 +141,7 @@ def _impute_job(spark, tables_dir, k, weights) -> DataFrame:
     md = build_model_data(spark, tables_dir)
     m = hide_cells(md)
     imputed = knn.impute_cells(m.masked, m.cells, [(k, weights)])
-    return (imputed.join(broadcast_if_small(md.stats.select("race_id", "split", "mean", "scale")), ["race_id", "split"])
+    return (imputed.join(saved_per_key(md.stats.select("race_id", "split", "mean", "scale")), ["race_id", "split"])
             .select(*PARTICIPATION, "split", "imputed_z",
                     (F.col("imputed_z") * F.col("scale") + F.col("mean")).alias("imputed_sec")))
 
@@ -298,14 +298,14 @@ def gap_cells(md: ModelData, splits=MODEL_SPLITS) -> DataFrame:
     present = md.stats.where(F.col("n") > 0).select("race_id", "split")
     cells = md.z.select(*PARTICIPATION, F.explode(F.array_compact(F.array(*[
         F.when(F.col(f"`{s}`").isNull(), F.lit(s)) for s in splits]))).alias("split"))
-    return cells.join(broadcast_if_small(present), ["race_id", "split"])
+    return cells.join(saved_per_key(present), ["race_id", "split"])
 
 
 def all_gaps(spark: SparkSession, tables_dir: str, k: int = 5) -> tuple[DataFrame, ModelData]:
     md = gap_model_data(spark, tables_dir)
     cells = gap_cells(md)
     imputed = knn.impute_cells(md.z, cells, [(k, "distance")])
-    out = (imputed.join(broadcast_if_small(md.stats.select("race_id", "split", "mean", "scale")), ["race_id", "split"])
+    out = (imputed.join(saved_per_key(md.stats.select("race_id", "split", "mean", "scale")), ["race_id", "split"])
            .select(*PARTICIPATION, "split",
                    (F.col("imputed_z") * F.col("scale") + F.col("mean")).alias("imputed_sec")))
     return out, md

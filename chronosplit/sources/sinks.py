@@ -84,8 +84,3 @@ def read_csv(spark, path: str, schema: T.StructType, null_value: str | None = No
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
-
-
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """JSON Lines output; text is written as UTF-8 without escaping non-ASCII."""
-    df.write.mode("overwrite").json(path)

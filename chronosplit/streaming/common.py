@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written so far under ``path`` (empty when none)."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
 
 
