@@ -27,10 +27,7 @@ def rejection_reasons(df: DataFrame, name: str) -> F.Column:
 def run_race_tables_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads the six race tables with declared schemas, writes kept rows as lake tables
     (athletes with a parsed ``birth_date``) and rejected rows, with table name and reason,
-    to one quarantine table; returns the row counts per table.
-
-    One write per lake table, one write for the whole quarantine and one aggregate
-    for every count.
+    to one quarantine table; returns the row counts of every table, empty ones included.
     """
     rejected, tallies = [], []
     for name in RACE_TABLES:
@@ -43,17 +40,18 @@ def run_race_tables_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         rejected.append(flagged.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row")))
-        tallies.append(flagged.select(F.lit(name).alias("table_name"), "_reason"))
+        tallies.append(flagged.agg(F.count(F.lit(1)).alias("rows_read"),
+                                   F.count_if(F.col("_reason").isNull()).alias("rows_kept"),
+                                   F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"))
+                       .select(F.lit(name).alias("table_name"), "*"))
     reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(
         lake_path(spark, "ingest", "quarantine"))
-    return (reduce(DataFrame.unionByName, tallies).groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("rows_read"),
-                 F.count_if(F.col("_reason").isNull()).alias("rows_kept"),
-                 F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")))
+    return reduce(DataFrame.unionByName, tallies)
 
 
 def _row_hash(cols) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))
+    """Hash of a row, as a decimal so that sums over very many rows cannot overflow."""
+    return F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647)).cast("decimal(28,0)")
 
 
 def row_checksum(df: DataFrame) -> DataFrame:

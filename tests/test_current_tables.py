@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronosplit.operators.anomalies import pace_anomalies
-from chronosplit.plans import imputation
+from chronosplit.plans import imputation, lake
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -36,3 +36,18 @@ def test_reading_without_net_time_is_no_skipped_section(spark):
     assert pace_anomalies(readings, course, people).count() == 0
     gone = readings.where(F.col("split") != "10K")
     assert pace_anomalies(gone, course, people).first()["flags"] == ["skipped_section"]
+
+
+def test_ingest_counts_an_empty_table(spark, tmp_path):
+    here = str(tmp_path / "tables")
+    shutil.copytree(data_dir("sf0.001"), here, ignore=shutil.ignore_patterns("participations.parquet"))
+    full = spark.read.parquet(f"{data_dir('sf0.001')}/participations.parquet")
+    full.limit(0).write.parquet(f"{here}/participations.parquet")
+    counts = {r["table_name"]: r["rows_read"] for r in lake.run_race_tables_ingest(spark, here).collect()}
+    assert set(counts) == set(lake.RACE_TABLES)
+    assert counts["participations"] == 0 and counts["checkpoint_times"] > 0
+
+
+def test_row_checksum_is_wide_enough_for_very_many_rows(spark):
+    kind = dict(lake.row_checksum(spark.range(3)).dtypes)["h"]
+    assert kind == "decimal(38,0)"
