@@ -97,11 +97,6 @@ def run_normalize_athlete_docs(spark: SparkSession, tables_dir: str) -> DataFram
     return cps.select(*PARTICIPATION, "split", "distance", "netTime", "net_sec", "rawTime")
 
 
-def doc_checkpoint_rows(t: Tables) -> DataFrame:
-    records = ad.athlete_rows(t.athlete_docs)
-    return ad.doc_checkpoints(ad.doc_participations(records, t.race_events))
-
-
 def run_upsert_athlete_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges document participations into the checkpoint and athlete lake tables.
 
@@ -109,12 +104,14 @@ def run_upsert_athlete_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     gives the same lake.
     """
     t = Tables(spark, tables_dir)
-    merged = publish(ad.upsert_checkpoints(doc_checkpoint_rows(t), t.checkpoint_times),
+    records = ad.athlete_rows(t.athlete_docs)
+    parts = ad.doc_participations(records, t.race_events)
+    merged = publish(ad.upsert_checkpoints(ad.doc_checkpoints(parts), parts, t.checkpoint_times),
                      lake_path(spark, "upsert", "checkpoints"))
-    people = ad.doc_athletes(ad.athlete_rows(t.athlete_docs))
+    people = ad.doc_athletes(records)
     publish(ad.upsert_athletes(people, current_athletes(t.athletes)),
             lake_path(spark, "upsert", "athletes"))
-    return merged
+    return merged.select(*ad.UPSERT_COLUMNS)
 
 
 def run_apply_issue_time_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +131,7 @@ def run_apply_issue_status_changes(spark: SparkSession, tables_dir: str) -> Data
     """Participations whose status a timekeeper changed; writes the merged participations."""
     t = Tables(spark, tables_dir)
     patches = iss.status_patches(docs.issue_items(t.issue_docs), t.races)
-    cur = current_participations(t.participations)
+    cur = current_participations(t.participations, ["bib", "category", "team", "wave", "chip"]).drop("rows")
     changed = publish(cur.join(patches, ["athlete_id", "race_id"])
                       .select(*PARTICIPATION, F.col("status").alias("status_before"),
                               "status_after", "issue_id"),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from chronosplit.functions.timefns import iso_date
 from chronosplit.session import lake_path
-from chronosplit.sources.sinks import (EXPORT_NULL, csv_columns, csv_read_schema, read_csv,
-                                       write_csv_gzip)
+from chronosplit.sources.sinks import csv_columns, csv_read_schema, read_csv, write_csv
 from chronosplit.sources.tables import KEY_COLUMNS, RACE_TABLES, SCHEMAS, read_table
 
 
@@ -69,9 +68,9 @@ def run_export_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         pq_path = lake_path(spark, "export", "parquet", name)
         csv_path = lake_path(spark, "export", "csv_gzip", name)
         df.write.mode("overwrite").parquet(pq_path)
-        write_csv_gzip(df, csv_path)
+        write_csv(df, csv_path, compression="gzip")
         pq = spark.read.schema(SCHEMAS[name]).parquet(pq_path)
-        csv = read_csv(spark, csv_path, csv_read_schema(SCHEMAS[name]), EXPORT_NULL)
+        csv = read_csv(spark, csv_path, csv_read_schema(SCHEMAS[name]))
         # Both fingerprints of the source (as stored, and as CSV text) in one pass.
         src = df.select(_row_hash([F.col(f"`{c}`") for c in df.columns]).alias("_h_pq"),
                         _row_hash(csv_columns(df)).alias("_h_csv"))

@@ -8,7 +8,7 @@ from the written copy instead of re-running the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,21 +48,25 @@ def csv_read_schema(schema: T.StructType) -> T.StructType:
         for f in schema.fields])
 
 
-# Text is kept exactly: no trimming, and instants with microseconds and offset.
+# Text is kept exactly: no trimming, line breaks inside quotes, quotes doubled, and
+# instants with microseconds and offset.  Nulls are bare and empty texts quoted.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "escape": '"',
+    "lineSep": "\n",
 }
+# What the reader puts in place of a bare field before it becomes null; a
+# noncharacter, so that no field of text equals it.
+BARE_FIELD = "\uffff"
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
-              compression: str | None = None, null_value: str | None = None) -> None:
-    """Headed CSV.  ``null_value`` marks nulls so they stay distinct from empty text."""
+              compression: str | None = None) -> None:
+    """Headed CSV that ``read_csv`` reads back to the same rows."""
     writer = flatten_for_csv(df).write.mode("overwrite").options(**CSV_OPTIONS)
-    if null_value is not None:
-        writer = writer.option("nullValue", null_value)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
@@ -70,17 +74,6 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.csv(path)
 
 
-# Null marker of the table exports (empty text stays empty text).
-EXPORT_NULL = "\\N"
-
-
-def write_csv_gzip(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                   null_value: str | None = EXPORT_NULL) -> None:
-    write_csv(df, path, partition_by, "gzip", null_value)
-
-
-def read_csv(spark, path: str, schema: T.StructType, null_value: str | None = None) -> DataFrame:
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("multiLine", "true").option("nullValue", BARE_FIELD).csv(path))

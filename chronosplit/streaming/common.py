@@ -26,8 +26,12 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
 
 
 def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder of one job's checkpoint and outputs, distinct per source folder."""
-    tag = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """Folder of one job's checkpoint and outputs, distinct per source folder.
+
+    A URI names its source whatever the working directory; a plain path is made absolute.
+    """
+    source = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.md5(source.encode()).hexdigest()[:12]
     return lake_path(spark, "streams", job, tag)
 
 

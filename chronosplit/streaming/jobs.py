@@ -235,9 +235,14 @@ def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str,
     home = stream_home(spark, "athlete_docs_upsert", tables_dir)
     events = read_table(spark, tables_dir, "race_events")
 
+    def doc_participations(batch: DataFrame) -> DataFrame:
+        return ad.doc_participations(ad.athlete_rows(batch), events)
+
     def doc_rows(batch: DataFrame) -> DataFrame:
-        records = ad.athlete_rows(batch)
-        return ad.doc_checkpoints(ad.doc_participations(records, events))
+        return ad.doc_checkpoints(doc_participations(batch))
+
+    def doc_keys(batch: DataFrame) -> DataFrame:
+        return doc_participations(batch).select(*PARTICIPATION).distinct()
 
     def quarantined(batch: DataFrame) -> DataFrame:
         return (ad.athlete_rows(batch).where(F.col("athlete_id").isNull())
@@ -245,11 +250,12 @@ def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str,
 
     stream = read_stream(spark, tables_dir, "athlete_docs", max_files_per_trigger)
     process_available(stream.writeStream.foreachBatch(batch_writer(home, {
-        "doc_checkpoints": doc_rows, "quarantine": quarantined})), f"{home}/_checkpoint")
+        "doc_checkpoints": doc_rows, "doc_participations": doc_keys, "quarantine": quarantined})), f"{home}/_checkpoint")
     log = read_log(spark, f"{home}/doc_checkpoints",
                    "file_name string, element_no int, athlete_id string, race_id string, "
-                   "event_id string, split string, distance double, netTime long, net_sec double, "
-                   "rawTime timestamp")
-    merged = ad.upsert_checkpoints(log, read_table(spark, tables_dir, "checkpoint_times"))
+                   "event_id string, split string, distance double, time long, netTime long, "
+                   "net_sec double, rawTime timestamp")
+    keys = read_log(spark, f"{home}/doc_participations", "athlete_id string, race_id string, event_id string")
+    merged = ad.upsert_checkpoints(log, keys, read_table(spark, tables_dir, "checkpoint_times"))
     merged.write.mode("overwrite").parquet(f"{home}/checkpoints")
-    return spark.read.parquet(f"{home}/checkpoints")
+    return spark.read.parquet(f"{home}/checkpoints").select(*ad.UPSERT_COLUMNS)
