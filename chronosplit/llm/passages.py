@@ -104,8 +104,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     there = cut_lineage(rows.mapInPandas(candidates, f"doc_id {kind}, text_key long, window long, start int"),
                         "windows")
     place = F.struct("doc_id", "start")
-    first = there.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    return (there.join(first.drop("last"), "window").where(place > F.col("first"))
+    # Saved, so that the join reads both sides straight from a shuffle and Spark can split a very common window.
+    first = cut_lineage(there.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first <> last").drop("last"), "first_windows")
+    return (there.join(first, "window").where(place > F.col("first"))
             .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
 
 
