@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronosplit.functions.text import doc_kind, race_key
+from chronosplit.session import cut_lineage
 
 PATH_SCHEMA = "race_key string, kind string, path string, value_type string, value string"
 
@@ -77,15 +78,20 @@ def structure_profile(paths: DataFrame, keys: list[str], max_unique: int = 0) ->
 
     Value lists are collected only for paths whose distinct count is within
     the cap (or seen once), after the counts are known, so no path with many
-    values is ever gathered into one row.
+    values is ever gathered into one row.  The counts per value are saved, so the
+    documents are walked once.
     """
     g = [*keys, "path"]
-    scalar = ~F.col("value_type").isin("object", "array")
-    per_path = paths.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n_obs"),
+    scalar = F.col("_scalar")
+    counts = cut_lineage(
+        paths.withColumn("_scalar", ~F.col("value_type").isin("object", "array"))
+        .groupBy(*g, "_scalar", F.when(scalar, F.col("value")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("_n")), "path_values")
+    per_path = counts.groupBy(*g).agg(
+        F.sum("_n").alias("n_obs"),
         F.max(scalar.cast("int")).alias("_has_scalar"),
         F.max((~scalar).cast("int")).alias("_has_container"))
-    distinct_vals = paths.where(scalar).select(*g, "value").distinct()
+    distinct_vals = counts.where(scalar).select(*g, "value")
     n_distinct = distinct_vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n_distinct"))
     summary = (per_path.join(n_distinct, g, "left")
                .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)).cast("long")))

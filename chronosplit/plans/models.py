@@ -15,7 +15,8 @@ from chronosplit.sources.tables import Tables
 
 
 def run_finish_time_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains on non-held-out half-marathon finishers, saves the model, writes the held-out
+    """Trains on non-held-out half-marathon finishers, saves the model with the mean
+    age that stands in for missing ages, writes the held-out
     error next to the even-pace forecast and returns the held-out predictions."""
     t = Tables(spark, tables_dir)
     finishers = finish_results(current_participations(t.participations), t.checkpoint_times)
@@ -25,6 +26,8 @@ def run_finish_time_prediction(spark: SparkSession, tables_dir: str) -> DataFram
                        lake_path(spark, "finish_prediction", "examples"))
     model, mean_age = pr.fit_model(examples.where(~examples.held_out))
     model.write().overwrite().save(lake_path(spark, "finish_prediction", "model"))
+    publish(spark.createDataFrame([(mean_age,)], "mean_age double"),
+            lake_path(spark, "finish_prediction", "mean_age"))
     preds = pr.predict(model, mean_age, examples.where(examples.held_out))
     pr.heldout_errors(preds).write.mode("overwrite").parquet(
         lake_path(spark, "finish_prediction", "held_out_error"))

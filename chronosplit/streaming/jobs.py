@@ -15,6 +15,7 @@ from chronosplit.operators import athlete_docs as ad
 from chronosplit.operators.ranking import bucketed_rank
 from chronosplit.operators.segments import segments_of_current
 from chronosplit.sources import documents as docs
+from chronosplit.sources.sinks import publish
 from chronosplit.sources.tables import read_table
 from chronosplit.streaming.common import (batch_writer, read_log, read_stream, process_available,
                                           stream_home)
@@ -170,7 +171,8 @@ FURTHEST_LOG_SCHEMA = ("athlete_id string, race_id string, event_id string, last
 def run_live_race_positions(spark: SparkSession, tables_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Live standings: each batch updates the furthest checkpoint of the participations it
-    touched; places are ranked over the latest state of every participation."""
+    touched; places are ranked over the latest state of every participation and
+    written as the ``standings`` table."""
     home = stream_home(spark, "live_positions", tables_dir)
     course = (read_table(spark, tables_dir, "course_points")
               .select("event_id", "split", "position").dropDuplicates(["event_id", "split"]))
@@ -189,7 +191,7 @@ def run_live_race_positions(spark: SparkSession, tables_dir: str,
 
     maintain_current_readings(spark, tables_dir, home, derive, max_files_per_trigger)
     log = spark.read.schema(FURTHEST_LOG_SCHEMA).parquet(f"{home}/furthest")
-    return standings(latest_versions(log))
+    return publish(standings(latest_versions(log)), f"{home}/standings")
 
 
 COUNTS_SCHEMA = "race_id string, split string, window_start timestamp, passes long"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,25 @@ def test_stream_progress_of_a_uri_ignores_the_working_directory(spark, tmp_path,
     before = stream_home(spark, "job", "s3a://bucket/tables")
     monkeypatch.chdir(tmp_path)
     assert stream_home(spark, "job", "s3a://bucket/tables/") == before
+
+
+def test_race_profiles_count_every_value(spark):
+    folder = data_dir("sf0.001")
+
+    def walk(value, path=""):
+        yield path
+        if isinstance(value, dict):
+            for key, member in value.items():
+                yield from walk(member, f"{path}.{key}" if path else key)
+        elif isinstance(value, list):
+            for member in value:
+                yield from walk(member, f"{path}.[]" if path else "[]")
+
+    got = documents.run_race_structure_profiles(spark, folder)
+    want = Counter()
+    for row in read_table(spark, folder, "athlete_docs").collect():
+        want.update((row.file_name.split(".")[0], path) for path in walk(json.loads(row.body)))
+    found = {(r.race_key, r.path): r.n_obs for r in got.where("kind = 'athletes'").collect()}
+    assert found == dict(want)
+    written = spark.read.json(lake_path(spark, "structure_profiles"))
+    assert written.count() == got.count()
