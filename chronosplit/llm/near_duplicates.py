@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronosplit.llm.components import components
@@ -181,22 +181,22 @@ def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, sets: DataFr
             .applyInPandas(_join_components(percent), "u long, v long"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
+def _row_key() -> Column:
+    """Order of rows inside a group: by ``doc_id``, nulls last, then by text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
-    per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
-    (smallest ``doc_id`` that links lead to, itself included) and ``kept`` (``doc_id``
-    equals ``component_id``).  Null, empty and white-space texts have no shingles and
-    stay alone.  Rows that repeat a ``doc_id`` are grouped by their own texts; a null
-    ``doc_id`` is kept only in a group without any other.
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every row's ``doc_id``, ``text_key`` and ``n_shingles``, and the ``first`` row key of its group.
+
+    ``first`` is null for texts without shingles, which have no group.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     told = cut_lineage(rows.mapInPandas(
         _describe(words), f"doc_id {dict(rows.dtypes)['doc_id']}, text_key long, n_shingles long, node long, "
                           "mins binary, bands array<long>"), "signatures")
     nodes = cut_lineage(told.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("mins").alias("mins"),
+        F.min(_row_key()).alias("first"), F.first("mins").alias("mins"),
         F.first("bands").alias("bands")), "nodes")
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     buckets = (banded.groupBy("band", "value")
@@ -220,25 +220,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = cut_lineage(components(links), "components")
     grouped = nodes.select("node", "first").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    ends = grouped.join(least, "component").select("node", "component_id")
-    return (told.select("doc_id", "n_shingles", "node").join(ends, "node", "left")
+    least = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    ends = grouped.drop("first").join(least, "component").select("node", "first")
+    return told.select("doc_id", "text_key", "n_shingles", "node").join(ends, "node", "left").drop("node")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
+    per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
+    (smallest ``doc_id`` that links lead to, itself included) and ``kept`` (``doc_id``
+    equals ``component_id``).  Null, empty and white-space texts have no shingles and
+    stay alone.  Rows that repeat a ``doc_id`` are grouped by their own texts; a null
+    ``doc_id`` is kept only in a group without any other.
+    """
+    return (_grouped(docs, words, percent)
             .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull(), F.col("doc_id"))
-                    .otherwise(F.col("component_id")).alias("component_id"))
+                    F.when(F.col("first").isNull(), F.col("doc_id"))
+                    .otherwise(F.col("first.doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
+    """``docs`` with one row of each group of near duplicates, that of the smallest ``doc_id``.
 
-    Of rows that repeat a kept ``doc_id`` one stays.  Columns are unchanged.
+    Rows are told apart by ``doc_id`` and text together, so unrelated texts under one
+    ``doc_id``, or under none, all stay.  Of rows that repeat both one stays.  Columns
+    are unchanged.
     """
-    told = cut_lineage(near_duplicates(docs, words, percent).select("doc_id", "kept"), "kept")
-    gone = told.where("not kept").select(F.col("doc_id").alias("_doc")).distinct()
-    again = told.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_doc"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc"))
+    row = [F.col("doc_id").alias("_doc"), F.col("text_key").alias("_hash")]
+    told = cut_lineage(_grouped(docs, words, percent).select(
+        *row, (F.col("first").isNull() | (_row_key() == F.col("first"))).alias("kept")), "kept")
+    gone = told.where("not kept").select("_doc", "_hash").distinct()
+    again = told.where("kept").groupBy("_doc", "_hash").count().where("count > 1").drop("count")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     left = docs.join(broadcast_within(cut_lineage(gone, "gone")), same, "left_anti")
     repeated = broadcast_within(cut_lineage(again, "repeated"))
     return left.join(repeated, same, "left_anti").union(
-        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
