@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from chronosplit.llm.context_model import score_texts
 from chronosplit.llm.decontaminate import contamination_report
+from chronosplit.llm.exact_duplicates import exact_duplicates
 from chronosplit.llm.main_text import extract_main_text
 from chronosplit.llm.mixing import mix_sources, repetition_rates
 from chronosplit.llm.near_duplicates import near_duplicates
 from chronosplit.llm.neighbours import build_index, nearest_neighbours
 from chronosplit.llm.passages import remove_repeated_passages
+from chronosplit.llm.phrases import collocations
 from chronosplit.llm.shards import shard_table
 from chronosplit.llm.tables import read
 from chronosplit.llm.token_files import read_token_files, write_token_files
@@ -83,3 +85,13 @@ def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = read(spark, tables_dir, "documents").select("doc_id", out.alias("held_out"), "text")
     return score_texts(docs, docs.where("not held_out"))
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most above chance."""
+    return collocations(read(spark, tables_dir, "documents"))
+
+
+def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and the one that stays."""
+    return exact_duplicates(read(spark, tables_dir, "documents"))
