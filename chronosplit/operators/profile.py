@@ -3,7 +3,7 @@
 ``structure_paths`` walks every document to all depths and emits each value
 occurrence with its path and JSON type.  Object members extend the path with
 ``.key`` and list members with ``.[]`` (no leading dot at the root, whose path
-is empty).  The walk is a short recursive function applied to Arrow batches
+is empty).  The walk is a short function with its own stack, applied to Arrow batches
 with ``mapInPandas``: the documents stay partitioned across executors and the
 merge into profiles is ordinary Spark aggregation, so the result does not
 depend on row order or on how files are split.
@@ -30,25 +30,22 @@ def path_walker():
     Returned as a closure so that Spark ships it to Python workers by value,
     without requiring this package to be installed on the executors.
     """
-    def walk(value, path, out):
-        if isinstance(value, dict):
-            out.append((path, "object", None))
-            for key, child in value.items():
-                walk(child, f"{path}.{key}" if path else key, out)
-        elif isinstance(value, list):
-            out.append((path, "array", None))
-            for child in value:
-                walk(child, f"{path}.[]" if path else "[]", out)
-        else:
-            if value is None:
-                kind = "null"
-            elif isinstance(value, bool):
-                kind = "boolean"
-            elif isinstance(value, (int, float)):
-                kind = "number"
+    def walk(doc):
+        """(path, type, value) of every value of ``doc``; a stack keeps deep nesting off the call stack."""
+        left = [("", doc)]
+        while left:
+            path, value = left.pop()
+            before = f"{path}." if path else ""
+            if isinstance(value, dict):
+                yield path, "object", None
+                left.extend((before + key, child) for key, child in value.items())
+            elif isinstance(value, list):
+                yield path, "array", None
+                left.extend((f"{before}[]", child) for child in value)
             else:
-                kind = "string"
-            out.append((path, kind, json.dumps(value, ensure_ascii=False)))
+                kind = ("null" if value is None else "boolean" if isinstance(value, bool)
+                        else "number" if isinstance(value, (int, float)) else "string")
+                yield path, kind, json.dumps(value, ensure_ascii=False)
 
     def walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -58,9 +55,7 @@ def path_walker():
                     doc = json.loads(body)
                 except (TypeError, ValueError):
                     continue
-                found: list = []
-                walk(doc, "", found)
-                rows.extend((rk, kind, p, t, v) for p, t, v in found)
+                rows.extend((rk, kind, *found) for found in walk(doc))
             yield pd.DataFrame(rows, columns=["race_key", "kind", "path", "value_type", "value"])
 
     return walk_batches

@@ -742,3 +742,16 @@ SELECT r.athlete_id, r.race_id, r.event_id, r.time_before, r.time_after, pb.plac
        r.issue_id
 FROM rows r LEFT JOIN pb USING (athlete_id, race_id, event_id) LEFT JOIN pa USING (athlete_id, race_id, event_id)
 WHERE r.time_before IS DISTINCT FROM r.time_after OR pb.place_before IS DISTINCT FROM pa.place_after"""
+
+SHARED_CHIP_SUSPECTS = "WITH" + _CURRENT + """,
+course AS (SELECT DISTINCT event_id, split FROM course_points WHERE position <> 0),
+points AS (SELECT event_id, count(*) AS points FROM course GROUP BY event_id),
+passes AS (SELECT c.athlete_id, c.race_id, c.event_id, c.split, epoch_us(c.rawTime) AS at
+           FROM cur c JOIN course USING (event_id, split) WHERE c.rawTime IS NOT NULL),
+together AS (
+  SELECT a.race_id, a.event_id, a.athlete_id AS athlete_a, b.athlete_id AS athlete_b, count(*) AS n,
+         max(abs(a.at - b.at))::DOUBLE / 1000000 AS largest_gap_sec
+  FROM passes a JOIN passes b ON a.race_id = b.race_id AND a.event_id = b.event_id AND a.split = b.split
+       AND a.athlete_id < b.athlete_id AND abs(a.at - b.at) <= 5000000 GROUP BY ALL)
+SELECT race_id, event_id, athlete_a, athlete_b, largest_gap_sec
+FROM together JOIN points USING (event_id) WHERE n = points"""

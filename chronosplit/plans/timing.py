@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronosplit.operators import readings as rd
+from chronosplit.operators.companions import constant_companions
 from chronosplit.operators import segments as sg
 from chronosplit.session import lake_path
 from chronosplit.sources.sinks import publish
@@ -55,3 +56,9 @@ def run_quarantine_checkpoint_readings(spark: SparkSession, tables_dir: str) ->
                                     "left_anti")
     clean.write.mode("overwrite").parquet(lake_path(spark, "validated", "checkpoint_times"))
     return violations
+
+
+def run_shared_chip_suspects(spark: SparkSession, tables_dir: str, max_gap: float = 5.0) -> DataFrame:
+    """Pairs of athletes who pass every checkpoint of a course together."""
+    t = Tables(spark, tables_dir)
+    return constant_companions(t.checkpoint_times, t.course_points, max_gap)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import sys
 import tempfile
 
@@ -26,6 +27,13 @@ def data_dir(name: str) -> str:
     return os.path.join(DATA_ROOT, name)
 
 
+def copy_tables(name: str, here: str, leave_out: tuple[str, ...] = ()) -> None:
+    """Copy the tables of a test folder to ``here`` as files that may be replaced."""
+    os.makedirs(here)
+    for file in set(os.listdir(data_dir(name))) - set(leave_out):
+        shutil.copyfile(os.path.join(data_dir(name), file), os.path.join(here, file))
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -16,6 +16,7 @@ CASES = [
     (timing.run_late_readings_report, ref.LATE_READINGS),
     (timing.run_audit_redundant_columns, ref.AUDIT_REDUNDANT_COLUMNS),
     (timing.run_quarantine_checkpoint_readings, ref.QUARANTINE_READINGS),
+    (timing.run_shared_chip_suspects, ref.SHARED_CHIP_SUSPECTS),
     (imputation.run_standardize_event, ref.STANDARDIZE_EVENT),
     (imputation.run_split_completeness, ref.SPLIT_COMPLETENESS),
     (imputation.run_complete_participations, ref.COMPLETE_PARTICIPATIONS),

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from chronosplit.operators.anomalies import pace_anomalies
 from chronosplit.plans import imputation, lake
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, copy_tables, data_dir
 
 
 @pytest.mark.parametrize("job", [imputation.run_split_scaler_stats, imputation.run_standardize_splits,
                                  imputation.run_mask_split_cells])
 def test_replaced_tables_are_read_again(spark, tmp_path, job):
     here = str(tmp_path / "tables")
-    shutil.copytree(data_dir("sf0.001"), here)
+    copy_tables("sf0.001", here)
     job(spark, here).toPandas()
     for name in ("checkpoint_times", "participations", "athletes"):
         shutil.copyfile(f"{data_dir('sf0.01')}/{name}.parquet", f"{here}/{name}.parquet")
@@ -40,7 +40,7 @@ def test_reading_without_net_time_is_no_skipped_section(spark):
 
 def test_ingest_counts_an_empty_table(spark, tmp_path):
     here = str(tmp_path / "tables")
-    shutil.copytree(data_dir("sf0.001"), here, ignore=shutil.ignore_patterns("participations.parquet"))
+    copy_tables("sf0.001", here, leave_out=("participations.parquet",))
     full = spark.read.parquet(f"{data_dir('sf0.001')}/participations.parquet")
     full.limit(0).write.parquet(f"{here}/participations.parquet")
     counts = {r["table_name"]: r["rows_read"] for r in lake.run_race_tables_ingest(spark, here).collect()}

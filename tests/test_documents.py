@@ -7,6 +7,7 @@ import json
 import duckdb
 import pytest
 
+from chronosplit.operators.profile import structure_paths
 from chronosplit.plans import documents
 from chronosplit.plans import reference_sql as ref
 from tests.conftest import data_dir, duck_for
@@ -66,3 +67,11 @@ def test_record_lookup_and_extract(spark):
     assert sum(r.kind == "issue" for r in out) == len(issues)
     with pytest.raises(ValueError):
         documents.run_find_athlete_record(spark, d, "no-such-athlete")
+
+
+def test_structure_paths_of_a_very_deep_document(spark):
+    # A made-up document 5,000 levels deep.
+    deep = spark.createDataFrame([("r.1.issues.json", '{"a":[' * 2500 + "1" + "]}" * 2500)], "file_name string, body string")
+    found = structure_paths(deep).selectExpr("value_type", "length(path) n", "value").toPandas()
+    assert found["value_type"].value_counts().to_dict() == {"object": 2500, "array": 2500, "number": 1}
+    assert found.loc[found["n"].idxmax(), ["n", "value"]].tolist() == [5 * 2500 - 1, "1"]
