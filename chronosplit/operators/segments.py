@@ -57,12 +57,16 @@ def inverted_readings(readings: DataFrame, course_points: DataFrame) -> DataFram
     Only current readings with a net time and a split of the event's course are
     considered; "previous" is the nearest lower course position present.
     """
+    return inversions_of_current(current_readings(
+        readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime")
+        .repartition(*PARTICIPATION), ["netTime"]), course_points)
+
+
+def inversions_of_current(current: DataFrame, course_points: DataFrame) -> DataFrame:
+    """``inverted_readings`` for readings that are already one per checkpoint."""
     course = (course_points.select("event_id", "split", "position")
               .dropDuplicates(["event_id", "split"]))
-    current = current_readings(
-        readings.select(*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime")
-        .repartition(*PARTICIPATION), ["netTime"]).where(F.col("netTime").isNotNull())
-    on_course = current.join(course, ["event_id", "split"])
+    on_course = current.where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])
     w = Window.partitionBy(*PARTICIPATION).orderBy("position")
     seg = (F.col("netTime") - F.lag("netTime", 1).over(w)).cast("double") / F.lit(1000.0)
     return (on_course.select(*PARTICIPATION, F.lag("split", 1).over(w).alias("prev_split"),

@@ -755,3 +755,26 @@ together AS (
        AND a.athlete_id < b.athlete_id AND abs(a.at - b.at) <= 5000000 GROUP BY ALL)
 SELECT race_id, event_id, athlete_a, athlete_b, largest_gap_sec
 FROM together JOIN points USING (event_id) WHERE n = points"""
+
+
+LIVE_INCIDENTS = "WITH" + _CORRECTIONS + "," + _RACE_KEYS + "," + _CURRENT + """,
+course AS (SELECT DISTINCT event_id, split, position FROM course_points),
+furthest AS (SELECT athlete_id, race_id, event_id, max(position) AS position
+             FROM cur JOIN course USING (event_id, split) GROUP BY ALL),
+skipped AS (
+  SELECT f.athlete_id, f.race_id, f.event_id, c.split FROM furthest f JOIN course c USING (event_id)
+  WHERE c.position < f.position AND NOT EXISTS (
+    SELECT 1 FROM cur r WHERE r.athlete_id = f.athlete_id AND r.race_id = f.race_id AND r.event_id = f.event_id
+                              AND r.split = c.split)),
+timed AS (SELECT c.*, p.position FROM cur c JOIN course p USING (event_id, split) WHERE c.netTime IS NOT NULL),
+steps AS (SELECT *, netTime - lag(netTime) OVER (PARTITION BY athlete_id, race_id, event_id ORDER BY position) AS step
+          FROM timed),
+incidents AS (
+  SELECT *, 'skipped' AS kind FROM skipped
+  UNION ALL SELECT athlete_id, race_id, event_id, split, 'inverted' FROM steps WHERE step < 0
+  UNION ALL SELECT athlete_id, race_id, event_id, split, 'no_time' FROM cur WHERE netTime IS NULL
+  UNION ALL SELECT athlete_id, race_id, event_id, split, 'unknown_split' FROM cur
+            WHERE (event_id, split) NOT IN (SELECT event_id, split FROM course))
+SELECT i.*, EXISTS (SELECT 1 FROM corr c JOIN rk USING (race_key) WHERE c.split_time IS NOT NULL
+                    AND c.athlete_id = i.athlete_id AND rk.race_id = i.race_id AND c.split_name = i.split) AS handled
+FROM incidents i"""

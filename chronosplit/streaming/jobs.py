@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import PARTICIPATION
 from chronosplit.operators import athlete_docs as ad
+from chronosplit.operators.incidents import timing_incidents
+from chronosplit.operators.issues import issue_split_corrections, race_of_key
 from chronosplit.operators.ranking import bucketed_rank
+from chronosplit.operators.readings import current_readings
 from chronosplit.operators.segments import segments_of_current
 from chronosplit.sources import documents as docs
 from chronosplit.sources.sinks import publish
@@ -63,68 +66,34 @@ def run_stream_issue_ingest(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{home}/issues").select(*docs.ISSUE_COLUMNS)
 
 
-# Participations are hashed into this many buckets in the live logs; a batch
-# reloads only the buckets its participations fall in.  Raise it with the
-# data volume so that one bucket of one batch stays a modest file.
-LOG_BUCKETS = 16
-
-CURRENT_SCHEMA = ("athlete_id string, race_id string, event_id string, split string, reading_id long, "
-                  "ingested_at timestamp, netTime long, bucket int, batch_id long")
+def reading_state(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Streamed readings as keyed state: every version of each reading seen so far.
 
+    ``seen`` is a set, so repeats change nothing.  It holds the few readings of one
+    participation (or of one athlete in a race) and lives in Spark's state store; in
+    update mode a batch gets the whole sets of exactly the keys that it changed.
+    """
+    version = F.struct(*[c for c in CURRENT if c not in keys])
+    return readings.groupBy(*keys).agg(F.collect_set(version).alias("seen"))
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*PARTICIPATION), F.lit(LOG_BUCKETS)).cast("int")
 
+CURRENT = [*PARTICIPATION, "split", "reading_id", "ingested_at", "netTime"]
 
-def _write_log(df: DataFrame, path: str) -> None:
-    """Write the (bucket, batch_id) partitions of ``df``: a replayed batch overwrites
-    exactly what it wrote before and leaves other batches alone."""
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch_id").parquet(path))
 
+def current_of_state(batch: DataFrame) -> DataFrame:
+    """The current reading per checkpoint of the keys in a batch of ``reading_state``."""
+    keys = [c for c in PARTICIPATION if c in batch.columns]
+    return current_readings(batch.select(*keys, F.inline("seen")).select(*CURRENT), ["netTime"])
 
-def maintain_current_readings(spark: SparkSession, tables_dir: str, home: str, derive,
-                              max_files_per_trigger: int | None = None) -> None:
-    """Keep the current reading of every (participation, checkpoint) up to date as readings arrive.
 
-    A streaming aggregation holds the latest reading per checkpoint in the
-    state store and emits the ones a batch changed.  Each batch appends them to
-    a log bucketed by participation, reloads the complete current readings of
-    just the affected participations (the join on the bucket column prunes the
-    other buckets), and hands them to ``derive(current, batch_id)``, which
-    writes the outputs derived from them.
-    """
-    current_path = f"{home}/current"
-    changes = (read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger)
-               .groupBy(*PARTICIPATION, "split")
-               .agg(F.max(F.struct("ingested_at", "reading_id", "netTime")).alias("_c"))
-               .select(*PARTICIPATION, "split", "_c.reading_id", "_c.ingested_at", "_c.netTime"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumns({"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
-        _write_log(changed, current_path)
-        affected = changed.select(*PARTICIPATION, "bucket").distinct()
-        log = spark.read.schema(CURRENT_SCHEMA).parquet(current_path)
-        rows = log.where(F.col("batch_id") <= batch_id).join(
-            affected, [*PARTICIPATION, "bucket"], "left_semi")
-        current = (rows.groupBy(*PARTICIPATION, "split", "bucket")
-                   .agg(F.max_by(F.struct("reading_id", "ingested_at", "netTime"), "batch_id").alias("_c"))
-                   .select(*PARTICIPATION, "split", "bucket", "_c.reading_id", "_c.ingested_at",
-                           "_c.netTime"))
-        derive(current, batch_id)
-
-    process_available(changes.writeStream.outputMode("update").foreachBatch(on_batch),
-                      f"{home}/_checkpoint")
-
-
-def latest_versions(log: DataFrame) -> DataFrame:
-    """Rows of the latest batch that wrote each participation in a log."""
-    top = log.groupBy(*PARTICIPATION).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(top, [*PARTICIPATION, "batch_id"])
+def latest_versions(log: DataFrame, keys: tuple[str, ...] = PARTICIPATION) -> DataFrame:
+    """Rows of the latest batch that wrote each key in a log."""
+    top = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return log.join(top, [*keys, "batch_id"])
 
 
 SEGMENT_LOG_SCHEMA = ("reading_id long, athlete_id string, race_id string, event_id string, split string, "
-                      "net_sec double, prev_split string, time_split_sec double, bucket int, batch_id long")
+                      "net_sec double, prev_split string, time_split_sec double")
 
 
 def run_live_segment_times(spark: SparkSession, tables_dir: str,
@@ -136,14 +105,10 @@ def run_live_segment_times(spark: SparkSession, tables_dir: str,
     computation of each participation.
     """
     home = stream_home(spark, "live_segments", tables_dir)
-
-    def derive(current: DataFrame, batch_id: int) -> None:
-        segs = segments_of_current(current).withColumns(
-            {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
-        _write_log(segs, f"{home}/segments")
-
-    maintain_current_readings(spark, tables_dir, home, derive, max_files_per_trigger)
-    log = spark.read.schema(SEGMENT_LOG_SCHEMA).parquet(f"{home}/segments")
+    state = reading_state(read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger), PARTICIPATION)
+    process_available(state.writeStream.outputMode("update").foreachBatch(batch_writer(home, {
+        "segments": lambda b: segments_of_current(current_of_state(b))})), f"{home}/_checkpoint")
+    log = read_log(spark, f"{home}/segments", SEGMENT_LOG_SCHEMA)
     return latest_versions(log).select("reading_id", *PARTICIPATION, "split", "net_sec", "prev_split",
                                        "time_split_sec")
 
@@ -165,33 +130,77 @@ def standings(furthest: DataFrame) -> DataFrame:
 
 
 FURTHEST_LOG_SCHEMA = ("athlete_id string, race_id string, event_id string, last_split string, "
-                       "last_position int, net_sec double, bucket int, batch_id long")
+                       "last_position int, net_sec double")
+STANDINGS_SCHEMA = ("race_id string, event_id string, athlete_id string, last_split string, "
+                    "last_position int, net_sec double, place int")
 
 
 def run_live_race_positions(spark: SparkSession, tables_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Live standings: each batch updates the furthest checkpoint of the participations it
-    touched; places are ranked over the latest state of every participation and
-    written as the ``standings`` table."""
+    touched, then ranks the events they belong to anew and writes their standings."""
     home = stream_home(spark, "live_positions", tables_dir)
     course = (read_table(spark, tables_dir, "course_points")
               .select("event_id", "split", "position").dropDuplicates(["event_id", "split"]))
 
-    def derive(current: DataFrame, batch_id: int) -> None:
-        touched = current.select(*PARTICIPATION).distinct()
-        on = current.where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])
+    def furthest(batch: DataFrame) -> DataFrame:
+        on = current_of_state(batch).where(F.col("netTime").isNotNull()).join(course, ["event_id", "split"])
         far = (on.groupBy(*PARTICIPATION)
                .agg(F.max(F.struct("position", "split", "netTime")).alias("_f"))
                .select(*PARTICIPATION, F.col("_f.split").alias("last_split"),
                        F.col("_f.position").alias("last_position"),
                        (F.col("_f.netTime") / 1000.0).alias("net_sec")))
-        out = touched.join(far, list(PARTICIPATION), "left").withColumns(
-            {"bucket": _bucket(), "batch_id": F.lit(batch_id).cast("long")})
-        _write_log(out, f"{home}/furthest")
+        return batch.select(*PARTICIPATION).join(far, list(PARTICIPATION), "left")
+
+    def ranked(batch: DataFrame) -> DataFrame:
+        log = latest_versions(read_log(spark, f"{home}/furthest", FURTHEST_LOG_SCHEMA))
+        return standings(log.join(batch.select("event_id").distinct(), "event_id", "left_semi"))
 
-    maintain_current_readings(spark, tables_dir, home, derive, max_files_per_trigger)
-    log = spark.read.schema(FURTHEST_LOG_SCHEMA).parquet(f"{home}/furthest")
-    return publish(standings(latest_versions(log)), f"{home}/standings")
+    state = reading_state(read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger), PARTICIPATION)
+    process_available(state.writeStream.outputMode("update").foreachBatch(
+        batch_writer(home, {"furthest": furthest, "standings": ranked})), f"{home}/_checkpoint")
+    log = read_log(spark, f"{home}/standings", STANDINGS_SCHEMA)
+    return latest_versions(log, ("event_id",)).select("race_id", "event_id", "athlete_id", "last_split",
+                                                      "last_position", "net_sec", "place")
+
+
+INCIDENTS_SCHEMA = ("athlete_id string, race_id string, "
+                    "incidents array<struct<event_id: string, split: string, kind: string, handled: boolean>>")
+
+
+def run_live_incident_detection(spark: SparkSession, tables_dir: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Timing incidents while readings and timekeeper issues arrive, in any order.
+
+    Both streams meet in one keyed state per athlete and race: the readings seen and the
+    checkpoints with a time correction.  Each batch writes the whole list of incidents of
+    every athlete it touched, so that an incident which a later reading resolves is gone
+    from the newest list, and one whose correction has arrived is marked as handled.
+    """
+    home = stream_home(spark, "live_incidents", tables_dir)
+    course = read_table(spark, tables_dir, "course_points")
+    races = race_of_key(read_table(spark, tables_dir, "races"))
+    key = ("athlete_id", "race_id")
+    issues = read_stream(spark, tables_dir, "issue_docs", max_files_per_trigger)
+    corrected = (issue_split_corrections(issues).where("split_time is not null").join(races, "race_key")
+                 .select(*key, F.col("split_name").alias("corrected")))
+    readings = read_stream(spark, tables_dir, "checkpoint_times", max_files_per_trigger).select(
+        *key, F.struct(*[c for c in CURRENT if c not in key]).alias("reading"))
+    state = (readings.unionByName(corrected, allowMissingColumns=True).groupBy(*key)
+             .agg(F.collect_set("reading").alias("seen"), F.collect_set("corrected").alias("corrected")))
+
+    def incidents(batch: DataFrame) -> DataFrame:
+        found = timing_incidents(current_of_state(batch), course).join(batch.select(*key, "corrected"), list(key))
+        handled = F.array_contains("corrected", F.col("split")).alias("handled")
+        listed = found.groupBy(*key).agg(F.collect_list(F.struct("event_id", "split", "kind", handled)).alias("incidents"))
+        return batch.select(*key).join(listed, list(key), "left")
+
+    process_available(state.writeStream.outputMode("update").foreachBatch(
+        batch_writer(home, {"incidents": incidents})), f"{home}/_checkpoint")
+    log = read_log(spark, f"{home}/incidents", INCIDENTS_SCHEMA)
+    newest = log.groupBy(*key).agg(F.max(F.struct("batch_id", "incidents")).alias("newest"))
+    return publish(newest.select(*key, F.inline("newest.incidents")).select(*PARTICIPATION, "split", "kind", "handled"),
+                   f"{home}/open_incidents")
 
 
 COUNTS_SCHEMA = "race_id string, split string, window_start timestamp, passes long"

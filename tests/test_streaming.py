@@ -13,6 +13,7 @@ CASES = [
     (jobs.run_live_segment_times, ref.SEGMENT_TIMES),
     (jobs.run_live_checkpoint_counts, ref.LIVE_CHECKPOINT_COUNTS),
     (jobs.run_live_race_positions, ref.LIVE_RACE_POSITIONS),
+    (jobs.run_live_incident_detection, ref.LIVE_INCIDENTS),
 ]
 
 
