@@ -9,6 +9,12 @@ event-name vocabulary that identifies half marathons and marathons.
 PARTICIPATION = ("athlete_id", "race_id", "event_id")
 READING_KEY = PARTICIPATION + ("split",)
 
+
+def keyed(scope: str) -> list[str]:
+    """The participation key and ``scope``, the column whose rows are modelled together."""
+    return list(dict.fromkeys([*PARTICIPATION, scope]))
+
+
 # Start line and finish line checkpoint names, compared as exact text.
 START_SPLIT = "Salida"
 FINISH_SPLIT = "Meta"

@@ -3,17 +3,18 @@
 Distance between two rows over the checkpoints both have (C), with p
 checkpoints in all: sqrt(p / |C| * sum over C of (x - y)^2), undefined when C
 is empty.  The donors of a cell (row r, checkpoint s) are the other rows of
-the same race with s present and a defined distance; the k nearest are kept,
-squared distances equal to nine decimals tying and ties going to the smaller
-donor key.
-
-Pairs are formed by an equi-join on (race, receiver block, donor block): the
-rows of a race are hashed into donor blocks and its cells into receiver blocks,
-each side replicated across the other side's blocks.  Every task then holds at
-most ``receiver_block_rows * donor_block_rows`` pairs, however large the race.
-Distances are column arithmetic inside whole-stage code generation, and the
-top-k is a ``row_number`` filter that Spark evaluates as a partial group limit
-before the shuffle, so only k candidates per cell and task leave the join.
+the same scope (a race, or any other column) with s present and a defined
+distance; the k nearest are kept, squared distances equal to nine decimals tying
+and ties going to the smaller donor key.
+
+Comparing every cell with every donor would grow with the square of a race.
+Donors are therefore grouped into blocks of similar times, each with the range of
+its values.  A cell is first compared with the nearest block that holds enough
+donors, which bounds the distance of its k-th neighbour.  Only blocks whose range
+comes closer than that can hold a nearer one, so the others are skipped without
+changing the result.  The top-k is a ``row_number`` filter that Spark evaluates as a
+partial group limit before the shuffle, so few candidates per cell and task leave
+the join.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronosplit.config import MODEL_SPLITS, PARTICIPATION
+from chronosplit.config import MODEL_SPLITS, PARTICIPATION, keyed
 from chronosplit.operators.per_key import saved_per_key
+from chronosplit.session import cut_lineage
 
-DONOR_BLOCK_ROWS = 20_000
-RECEIVER_BLOCK_ROWS = 2_000
-# Cells (with their row's values) that may be shipped whole to every task.
-BROADCAST_CELLS_MAX = 500_000
+# Scopes of fewer rows are one block.
+ONE_BLOCK_ROWS = 2_000
 
 DONOR_KEY = ["donor_athlete_id", "donor_race_id", "donor_event_id"]
 
@@ -43,92 +43,104 @@ def _split_value(prefix: str, splits) -> F.Column:
     return expr
 
 
+def _sum(columns) -> F.Column:
+    return reduce(lambda a, b: a + b, columns)
+
+
+def donor_blocks(matrix: DataFrame, scope: str = "race_id", splits=MODEL_SPLITS,
+                 one_block_rows: int = ONE_BLOCK_ROWS) -> DataFrame:
+    """``matrix`` with ``block``: rows of one scope with similar values and the same gaps.
+
+    Each checkpoint's values are cut into classes that hold about equally many rows when
+    the values are standardised and roughly normal; other values only make blocks less
+    even.  The number of classes grows with the rows of the scope.
+    """
+    rows = F.count(F.lit(1))
+    classes = F.when(rows < one_block_rows, 1).otherwise(F.floor(3 * F.pow(rows / 1000, F.lit(1 / len(splits)))))
+    sizes = matrix.groupBy(scope).agg(classes.cast("int").alias("_classes"))
+    place = [F.coalesce(F.floor(F.col("_classes") / (1 + F.exp(-1.7 * F.col(f"`{s}`")))).cast("string"), F.lit("-"))
+             for s in splits]
+    return (matrix.join(saved_per_key(sizes), scope)
+            .withColumn("block", F.concat_ws(" ", *place)).drop("_classes"))
+
+
+def candidate_blocks(donors: DataFrame, receivers: DataFrame, k: int, scope: str = "race_id",
+                     splits=MODEL_SPLITS) -> DataFrame:
+    """(cell key, scope, block) of every block that may hold one of the ``k`` nearest donors of a cell.
+
+    ``donors`` comes from ``donor_blocks``; ``receivers`` has the cell key and the values
+    ``r_<split>`` of the cell's row.
+    """
+    cell = [*keyed(scope), "split"]
+    ranges = saved_per_key(donors.groupBy(scope, "block").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.min(f"`{s}`").alias(f"lo_{s}") for s in splits],
+        *[F.max(f"`{s}`").alias(f"hi_{s}") for s in splits]))
+    apart = [F.greatest(F.col(f"lo_{s}") - F.col(f"r_{s}"), F.col(f"r_{s}") - F.col(f"hi_{s}"), F.lit(0.0)) for s in splits]
+    shared = [F.col(f"lo_{s}").isNotNull() & F.col(f"r_{s}").isNotNull() for s in splits]
+    nearest = _sum([F.when(both, gap * gap).otherwise(0.0) for both, gap in zip(shared, apart)])
+    bounds = (receivers.join(ranges, scope).where(_split_value("lo_", splits).isNotNull())
+              .withColumn("_shared", _sum([both.cast("int") for both in shared])).where("_shared > 0")
+              .select(*cell, "block", "rows", *[f"r_{s}" for s in splits],
+                      (F.lit(float(len(splits))) / F.col("_shared") * nearest).alias("bound")))
+    # A cell's own row may be in the block, so it takes more than k rows to bound the k-th neighbour.
+    home = bounds.where(F.col("rows") > k).groupBy(*cell).agg(F.min_by("block", F.struct("bound", "block")).alias("block"))
+    near = _top_donors(_pairs(donors, receivers.join(home, cell), [scope, "block"], splits), k, splits, scope)
+    reach = near.where(F.col("rank") == k).select(*cell, (F.pow("distance", F.lit(2)) * (1 + 1e-9) + 1e-8).alias("reach"))
+    return (bounds.join(reach, cell, "left").where(F.col("reach").isNull() | (F.col("bound") <= F.col("reach")))
+            .select(*cell, "block"))
+
+
+def _pairs(donors: DataFrame, receivers: DataFrame, match: list[str], splits) -> DataFrame:
+    """Every receiver with every donor that is equal in the columns ``match``."""
+    return receivers.join(donors.select(
+        *match, *[F.col(name.removeprefix("donor_")).alias(name) for name in DONOR_KEY],
+        *[F.col(f"`{s}`").alias(f"d_{s}") for s in splits]), match)
+
+
+def _receivers(matrix: DataFrame, cells: DataFrame, scope: str, splits, *more: str) -> DataFrame:
+    """The cells with the values of their rows."""
+    key = keyed(scope)
+    return cells.select(*key, "split", *more).join(
+        matrix.select(*key, *[F.col(f"`{s}`").alias(f"r_{s}") for s in splits]), key)
+
+
 def nearest_donors(matrix: DataFrame, cells: DataFrame, k: int, splits=MODEL_SPLITS,
-                   donor_block_rows: int = DONOR_BLOCK_ROWS,
-                   receiver_block_rows: int = RECEIVER_BLOCK_ROWS,
-                   match_cols: tuple[str, ...] = (),
-                   broadcast_cells_max: int = BROADCAST_CELLS_MAX) -> DataFrame:
+                   scope: str = "race_id", one_block_rows: int = ONE_BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest donors of every cell.
 
-    ``matrix``: participation key plus one (standardised) column per checkpoint,
-    null where missing; it is the donor pool.  ``cells``: participation key and
+    ``matrix``: participation key, scope and one (standardised) column per checkpoint,
+    null where missing; it is the donor pool.  ``cells``: participation key, scope and
     ``split`` of the cells to fill.  Returns the cell key, ``rank`` (1-based),
     the donor key, ``distance`` and ``donor_value`` (the donor's value at the
     cell's checkpoint).
+    """
+    receivers = cut_lineage(_receivers(matrix, cells, scope, splits), "receivers")
+    donors = cut_lineage(donor_blocks(matrix, scope, splits, one_block_rows), "donor_blocks")
+    blocks = candidate_blocks(donors, receivers, k, scope, splits)
+    found = receivers.join(blocks, [*keyed(scope), "split"])
+    return _top_donors(_pairs(donors, found, [scope, "block"], splits), k, splits, scope)
 
-    ``match_cols`` restricts the candidates: a donor is considered for a cell
-    only when these columns are equal on both sides (the cell side may list
-    several values through repeated rows).  Empty means every row of the race.
 
-    Two physical strategies, chosen by a count of the cells: up to
-    ``broadcast_cells_max`` cells are broadcast and every task pairs them with
-    the donors of its own input split, so no shuffle precedes the pair
-    expansion and a dominant race is spread over all donor splits; above it,
-    the blocked equi-join described in the module notes.
-    """
-    p = len(splits)
-    vec = [F.col(f"`{s}`") for s in splits]
-    receivers = cells.select(*PARTICIPATION, "split", *match_cols).join(
-        matrix.select(*PARTICIPATION, *[v.alias(f"r_{s}") for v, s in zip(vec, splits)]),
-        list(PARTICIPATION))
-
-    group = ["race_id", *match_cols]
-    if receivers.count() <= broadcast_cells_max:
-        # Spread the donors over every core before the expansion: the pair work
-        # is quadratic, while moving the donors is linear.
-        slots = 2 * matrix.sparkSession.sparkContext.defaultParallelism
-        donors = matrix.repartition(slots).select(*group,
-                               F.col("athlete_id").alias("donor_athlete_id"),
-                               F.col("race_id").alias("donor_race_id"),
-                               F.col("event_id").alias("donor_event_id"),
-                               *[v.alias(f"d_{s}") for v, s in zip(vec, splits)])
-        pairs = donors.join(F.broadcast(receivers), group)
-        return _top_donors(pairs, k, splits)
-
-    d_counts = matrix.groupBy(*group).agg(F.count(F.lit(1)).alias("_nd"))
-    r_counts = receivers.groupBy(*group).agg(F.count(F.lit(1)).alias("_nr"))
-    blocks = saved_per_key(d_counts.join(r_counts, group).select(
-        *group,
-        F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(donor_block_rows))).cast("int").alias("_bd"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(receiver_block_rows))).cast("int").alias("_br")))
-
-    donors = (matrix.join(blocks, group)
-              .select(*group,
-                      F.col("athlete_id").alias("donor_athlete_id"),
-                      F.col("race_id").alias("donor_race_id"),
-                      F.col("event_id").alias("donor_event_id"),
-                      *[v.alias(f"d_{s}") for v, s in zip(vec, splits)],
-                      F.pmod(F.xxhash64("athlete_id", "event_id"), F.col("_bd")).cast("int").alias("_db"),
-                      F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_rb")))
-    recv = (receivers.join(blocks, group)
-            .select(*PARTICIPATION, *match_cols, "split", *[F.col(f"r_{s}") for s in splits],
-                    F.pmod(F.xxhash64("athlete_id", "event_id", "split"), F.col("_br")).cast("int").alias("_rb"),
-                    F.explode(F.sequence(F.lit(0), F.col("_bd") - 1)).alias("_db")))
-
-    pairs = recv.join(donors, [*group, "_rb", "_db"])
-    return _top_donors(pairs, k, splits)
-
-
-def _top_donors(pairs: DataFrame, k: int, splits) -> DataFrame:
+def _top_donors(pairs: DataFrame, k: int, splits, scope: str = "race_id") -> DataFrame:
     """Distances of (cell, donor) pairs and the ``k`` nearest donors of each cell."""
-    p = len(splits)
     pairs = pairs.where((F.col("donor_athlete_id") != F.col("athlete_id"))
+                        | (F.col("donor_race_id") != F.col("race_id"))
                         | (F.col("donor_event_id") != F.col("event_id")))
     both = [F.col(f"r_{s}").isNotNull() & F.col(f"d_{s}").isNotNull() for s in splits]
-    sq = reduce(lambda a, b: a + b, [
-        F.when(bth, (F.col(f"r_{s}") - F.col(f"d_{s}")) * (F.col(f"r_{s}") - F.col(f"d_{s}")))
-        .otherwise(F.lit(0.0)) for bth, s in zip(both, splits)])
-    cnt = reduce(lambda a, b: a + b, [bth.cast("int") for bth in both])
-    scored = (pairs.select(*PARTICIPATION, "split", *DONOR_KEY,
+    sq = _sum([F.when(bth, (F.col(f"r_{s}") - F.col(f"d_{s}")) * (F.col(f"r_{s}") - F.col(f"d_{s}")))
+               .otherwise(F.lit(0.0)) for bth, s in zip(both, splits)])
+    cnt = _sum([bth.cast("int") for bth in both])
+    key = keyed(scope)
+    scored = (pairs.select(*key, "split", *DONOR_KEY,
                            _split_value("d_", splits).alias("donor_value"),
                            cnt.alias("_c"), sq.alias("_sq"))
               .where(F.col("donor_value").isNotNull() & (F.col("_c") > 0))
-              .withColumn("_d2", F.lit(float(p)) / F.col("_c") * F.col("_sq")))
-    w = Window.partitionBy(*PARTICIPATION, "split").orderBy(
+              .withColumn("_d2", F.lit(float(len(splits))) / F.col("_c") * F.col("_sq")))
+    w = Window.partitionBy(*key, "split").orderBy(
         F.round("_d2", 9), *[F.col(c) for c in DONOR_KEY])
     return (scored.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
-            .select(*PARTICIPATION, "split", F.col("rank").cast("int"), *DONOR_KEY,
+            .select(*key, "split", F.col("rank").cast("int"), *DONOR_KEY,
                     F.sqrt("_d2").alias("distance"), "donor_value"))
 
 
@@ -143,7 +155,7 @@ def weighted_estimate(weights: F.Column) -> dict[str, F.Column]:
     }
 
 
-def impute_settings(neighbours: DataFrame, settings: list[tuple[int, str]]) -> DataFrame:
+def impute_settings(neighbours: DataFrame, settings: list[tuple[int, str]], scope: str = "race_id") -> DataFrame:
     """Imputed value (standardised) per cell and (k, weights) setting.
 
     Each neighbour row is fanned out to the settings whose k covers its rank
@@ -152,35 +164,37 @@ def impute_settings(neighbours: DataFrame, settings: list[tuple[int, str]]) -> D
     """
     grid = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(w).alias("weights"))
                      for k, w in settings])
-    fanned = neighbours.select(*PARTICIPATION, "split", "distance", "donor_value",
+    key = keyed(scope)
+    fanned = neighbours.select(*key, "split", "distance", "donor_value",
                                F.explode(F.filter(grid, lambda g: g["k"] >= F.col("rank"))).alias("g"))
     est = weighted_estimate(F.col("g.weights"))
-    return (fanned.groupBy(*PARTICIPATION, "split", F.col("g.k").alias("k"),
+    return (fanned.groupBy(*key, "split", F.col("g.k").alias("k"),
                            F.col("g.weights").alias("weights"))
             .agg(est["uniform"].alias("_u"), est["distance"].alias("_d"))
-            .select(*PARTICIPATION, "split", "k", "weights",
+            .select(*key, "split", "k", "weights",
                     F.when(F.col("weights") == "uniform", F.col("_u")).otherwise(F.col("_d"))
                     .alias("imputed_z")))
 
 
-def split_means(matrix: DataFrame, splits=MODEL_SPLITS) -> DataFrame:
-    """Per race and checkpoint, the mean of the non-null values: the no-donor fallback."""
-    wide = matrix.groupBy("race_id").agg(*[F.avg(f"`{s}`").alias(s) for s in splits])
-    return wide.select("race_id", F.inline(F.array(*[
+def split_means(matrix: DataFrame, splits=MODEL_SPLITS, scope: str = "race_id") -> DataFrame:
+    """Per scope and checkpoint, the mean of the non-null values: the no-donor fallback."""
+    wide = matrix.groupBy(scope).agg(*[F.avg(f"`{s}`").alias(s) for s in splits])
+    return wide.select(scope, F.inline(F.array(*[
         F.struct(F.lit(s).alias("split"), F.col(f"`{s}`").alias("fallback_z")) for s in splits])))
 
 
 def impute_cells(matrix: DataFrame, cells: DataFrame, settings: list[tuple[int, str]],
-                 neighbours: DataFrame | None = None, splits=MODEL_SPLITS) -> DataFrame:
+                 neighbours: DataFrame | None = None, splits=MODEL_SPLITS, scope: str = "race_id") -> DataFrame:
     """Every cell under every setting, with the checkpoint mean when no donor exists."""
     kmax = max(k for k, _ in settings)
-    neighbours = neighbours if neighbours is not None else nearest_donors(matrix, cells, kmax, splits)
+    neighbours = neighbours if neighbours is not None else nearest_donors(matrix, cells, kmax, splits, scope)
     grid = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(w).alias("weights")) for k, w in settings])
-    all_cells = cells.select(*PARTICIPATION, "split", F.inline(grid))
-    est = impute_settings(neighbours, settings)
-    return (all_cells.join(est, [*PARTICIPATION, "split", "k", "weights"], "left")
-            .join(saved_per_key(split_means(matrix, splits)), ["race_id", "split"], "left")
-            .select(*PARTICIPATION, "split", "k", "weights",
+    key = keyed(scope)
+    all_cells = cells.select(*key, "split", F.inline(grid))
+    est = impute_settings(neighbours, settings, scope)
+    return (all_cells.join(est, [*key, "split", "k", "weights"], "left")
+            .join(saved_per_key(split_means(matrix, splits, scope)), [scope, "split"], "left")
+            .select(*key, "split", "k", "weights",
                     F.coalesce("imputed_z", "fallback_z").alias("imputed_z")))
 
 
@@ -215,4 +229,5 @@ def approximate_donors(matrix: DataFrame, cells: DataFrame, k: int, band_rows: i
     cells_b = (cells.join(bands, list(PARTICIPATION))
                .select(*PARTICIPATION, "split",
                        F.explode(F.transform(offsets, lambda o: F.col("_band") + o)).alias("_band")))
-    return nearest_donors(donors, cells_b, k, splits, match_cols=("_band",))
+    receivers = _receivers(matrix, cells_b, "race_id", splits, "_band")
+    return _top_donors(_pairs(donors, receivers, ["race_id", "_band"], splits), k, splits)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronosplit.config import (DEFAULT_EVENT_TYPES, GRID_K, GRID_WEIGHTS, MASK_FRACTION,
-                                MASK_SEED, MODEL_SPLITS, PARTICIPATION)
+                                MASK_SEED, MODEL_SPLITS, PARTICIPATION, keyed)
 from chronosplit.operators import cohort as ch
 from chronosplit.operators.per_key import saved_per_key
 from chronosplit.operators import evaluation as ev
@@ -29,11 +29,15 @@ GRID = [(k, w) for k in GRID_K for w in GRID_WEIGHTS]
 
 @dataclass
 class ModelData:
-    """The cohort's split matrix in seconds, its scaler and its standardised form."""
+    """The cohort's split matrix in seconds, its scaler and its standardised form.
+
+    ``scope`` is the column whose rows are standardised, masked and matched together.
+    """
     matrix: DataFrame
     stats_wide: DataFrame
     stats: DataFrame
     z: DataFrame
+    scope: str = "race_id"
 
 
 def cohort_rows(t: Tables, event_types=DEFAULT_EVENT_TYPES, race_id: str | None = None) -> DataFrame:
@@ -48,21 +52,22 @@ def cohort_rows(t: Tables, event_types=DEFAULT_EVENT_TYPES, race_id: str | None
     return ch.cohort_segment_rows(segments, complete)
 
 
-def model_data(matrix: DataFrame, splits=MODEL_SPLITS, materialize: bool = True) -> ModelData:
-    """Scaler and standardised matrix; ``materialize`` saves the matrix first, which
-    pays off when it feeds several stages (masking, donors, truth lookups)."""
-    if materialize:
-        matrix = cut_lineage(matrix, "split_matrix")
-    stats_wide = sc.scaler_stats_wide(matrix, splits)
-    return ModelData(matrix, stats_wide, sc.scaler_stats(matrix, splits),
-                     sc.standardize(matrix, stats_wide, splits))
+def model_data(matrix: DataFrame, splits=MODEL_SPLITS, scope: str = "race_id") -> ModelData:
+    """Scaler and standardised matrix.  Matrix and scaler are saved first, as several stages read them."""
+    matrix = cut_lineage(matrix, "split_matrix")
+    stats_wide = saved_per_key(sc.scaler_stats_wide(matrix, splits, scope))
+    return ModelData(matrix, stats_wide, sc.scaler_stats(stats_wide, splits, scope),
+                     sc.standardize(matrix, stats_wide, splits, scope), scope)
+
+
+def cohort_matrix(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVENT_TYPES,
+                  race_id: str | None = None, splits=MODEL_SPLITS) -> DataFrame:
+    return ch.split_matrix(cohort_rows(Tables(spark, tables_dir), event_types, race_id), splits)
 
 
 def build_model_data(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVENT_TYPES,
-                     race_id: str | None = None, splits=MODEL_SPLITS,
-                     materialize: bool = True) -> ModelData:
-    rows = cohort_rows(Tables(spark, tables_dir), event_types, race_id)
-    return model_data(ch.split_matrix(rows, splits), splits, materialize)
+                     race_id: str | None = None, splits=MODEL_SPLITS) -> ModelData:
+    return model_data(cohort_matrix(spark, tables_dir, event_types, race_id, splits), splits)
 
 
 @dataclass
@@ -75,18 +80,18 @@ class Masked:
 def hide_cells(md: ModelData, fraction=MASK_FRACTION, seed=MASK_SEED, min_rows=1,
                splits=MODEL_SPLITS) -> Masked:
     cand = mk.complete_rows(md.z, splits)
-    cells = mk.mask_cells(cand, fraction, seed, min_rows, splits)
+    cells = mk.mask_cells(cand, fraction, seed, min_rows, splits, md.scope)
     # One saved copy of the masked matrix feeds the donors, the receivers and
     # the fallback means, so the mask is drawn once.
-    with_hidden = cut_lineage(mk.apply_mask(cand, cells, splits), "masked_matrix")
+    with_hidden = cut_lineage(mk.apply_mask(cand, cells, splits, md.scope), "masked_matrix")
     cells = with_hidden.where(F.col("_hidden").isNotNull()).select(
-        *PARTICIPATION, F.col("_hidden").alias("split"))
+        *keyed(md.scope), F.col("_hidden").alias("split"))
     return Masked(cand, cells, with_hidden.drop("_hidden"))
 
 
 def evaluate(md: ModelData, m: Masked, settings, neighbours: DataFrame | None = None) -> DataFrame:
-    imputed = knn.impute_cells(m.masked, m.cells, settings, neighbours)
-    return ev.attach_truth(imputed, md.matrix, md.z, md.stats)
+    imputed = knn.impute_cells(m.masked, m.cells, settings, neighbours, scope=md.scope)
+    return ev.attach_truth(imputed, md.matrix, md.z, md.stats, scope=md.scope)
 
 
 # ---- jobs -----------------------------------------------------------------
@@ -111,7 +116,7 @@ def run_cohort_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_split_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.split_matrix(cohort_rows(Tables(spark, tables_dir)))
+    return cohort_matrix(spark, tables_dir)
 
 
 def run_split_matrix_missing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,16 +124,16 @@ def run_split_matrix_missing_summary(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_split_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_model_data(spark, tables_dir, materialize=False).stats
+    return sc.scaler_stats(sc.scaler_stats_wide(cohort_matrix(spark, tables_dir)))
 
 
 def run_standardize_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_model_data(spark, tables_dir, materialize=False).z
+    return build_model_data(spark, tables_dir).z
 
 
 def run_mask_split_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    md = build_model_data(spark, tables_dir, materialize=False)
-    return mk.mask_cells(mk.complete_rows(md.z))
+    # A standardised value is missing exactly where the time is, so the times tell the complete rows.
+    return mk.mask_cells(mk.complete_rows(cut_lineage(cohort_matrix(spark, tables_dir), "split_matrix")))
 
 
 def run_split_nearest_donors(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
@@ -187,7 +192,7 @@ def run_imputation_error_plot_points(spark: SparkSession, tables_dir: str) -> Da
 def grid_evaluation(md: ModelData, m: Masked, settings=GRID) -> DataFrame:
     """Evaluations of every setting from one neighbour search at the largest k."""
     kmax = max(k for k, _ in settings)
-    neighbours = cut_lineage(knn.nearest_donors(m.masked, m.cells, kmax), "neighbours")
+    neighbours = cut_lineage(knn.nearest_donors(m.masked, m.cells, kmax, scope=md.scope), "neighbours")
     return evaluate(md, m, settings, neighbours)
 
 
@@ -280,6 +285,33 @@ def run_knn_impute_tuned_all_races(spark: SparkSession, tables_dir: str) -> Data
                     "mae_seconds"))
 
 
+def run_knn_impute_pooled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned run over all races as one scope: one scaler, one mask and one donor pool.
+
+    Races with few runners get donors from other races.  Writes the grid scores, the five
+    largest errors per checkpoint and the true and imputed seconds of every hidden cell;
+    the smallest and largest true values are the ends of a chart's identity line.
+    """
+    pooled = cohort_matrix(spark, tables_dir).withColumn("scope", F.lit("all races"))
+    md = model_data(pooled, scope="scope")
+    m = hide_cells(md)
+    if m.cells.limit(1).count() == 0:
+        raise ValueError("no complete split-matrix row to evaluate")
+    evals = cut_lineage(grid_evaluation(md, m), "grid_evaluation")
+    scores = publish(ev.grid_scores(evals, "scope"), lake_path(spark, "pooled_run", "grid_scores"))
+    best = ev.best_settings(scores, "scope").withColumnsRenamed({"best_k": "k", "best_weights": "weights"})
+    final = cut_lineage(evals.join(best, ["scope", "k", "weights"]), "best_evaluation")
+    publish(ev.worst_errors(final, scope="scope"), lake_path(spark, "pooled_run", "worst_cells"))
+    publish(final.select(*PARTICIPATION, "split", "true_sec", "imputed_sec"), lake_path(spark, "pooled_run", "plot_points"))
+    found = final.rollup("split").agg(
+        F.count(F.lit(1)).alias("n_masked"), F.avg("abs_error_sec").alias("mae_seconds"),
+        F.min("true_sec").alias("min_true_sec"), F.max("true_sec").alias("max_true_sec")).fillna({"split": "ALL"})
+    splits = best.select("k", "weights", F.explode(F.lit([*MODEL_SPLITS, "ALL"])).alias("split"))
+    return splits.join(found, "split", "left").select(
+        "split", F.col("k").cast("int").alias("best_k"), F.col("weights").alias("best_weights"),
+        F.coalesce("n_masked", F.lit(0)).cast("long").alias("n_masked"), "mae_seconds", "min_true_sec", "max_true_sec")
+
+
 # ---- filling genuine gaps ---------------------------------------------------
 
 def gap_model_data(spark: SparkSession, tables_dir: str, event_types=DEFAULT_EVENT_TYPES,

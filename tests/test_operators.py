@@ -223,13 +223,20 @@ def test_knn_matches_brute_force_on_random_gaps(spark, seed):
         want = _brute_force(mat, keys, cells, k, w)
         for (key, s), v in want.items():
             assert got[(key, s, k, w)] == pytest.approx(v, rel=1e-9, abs=1e-9)
-    # The blocked join with tiny blocks (many receiver and donor blocks) must give
-    # the same neighbours as the broadcast strategy.
-    small = knn.nearest_donors(df, cdf, 4, ABC, donor_block_rows=7, receiver_block_rows=3,
-                               broadcast_cells_max=0)
-    ref = knn.nearest_donors(df, cdf, 4, ABC)
-    cols = ["athlete_id", "split", "rank", "donor_athlete_id"]
-    assert sorted(small.select(cols).collect()) == sorted(ref.select(cols).collect())
+
+
+def test_many_donor_blocks_give_the_same_neighbours_as_one(spark):
+    # Made-up correlated times with gaps and many equal rows, so that distances tie.
+    draw = np.random.default_rng(4)
+    mat = (draw.normal(size=(4000, 1)) + 0.3 * draw.normal(size=(4000, 3))).round(1)
+    rows = [(f"p{i % 900}", f"R{i % 2}", f"E{i // 900}", *[None if draw.random() < 0.1 else float(x) for x in row])
+            for i, row in enumerate(mat)]
+    df = spark.createDataFrame(rows, "athlete_id string, race_id string, event_id string, a double, b double, c double")
+    cells = df.where("b is null").selectExpr("athlete_id", "race_id", "event_id", "'b' split")
+    for scope in ("race_id", "pool"):
+        one, many = (knn.nearest_donors(df.withColumn("pool", F.lit(1)), cells.withColumn("pool", F.lit(1)), 7, ABC,
+                                        scope=scope, one_block_rows=n).drop("distance", "pool") for n in (10_000, 10))
+        assert one.count() > 2000 and sorted(one.collect()) == sorted(many.collect())
 
 
 def test_velocity_example(spark):

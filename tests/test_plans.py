@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+from chronosplit.config import MODEL_SPLITS
 from chronosplit.operators import knn
 from chronosplit.operators.segments import segment_times
 from chronosplit.plans import imputation
+from chronosplit.session import cut_lineage
 from chronosplit.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -29,8 +31,8 @@ def test_segments_shuffle_once_and_prune_columns(spark):
 def test_neighbour_search_is_an_equi_join_with_a_group_limit(spark):
     md = imputation.build_model_data(spark, data_dir("sf0.01"))
     m = imputation.hide_cells(md)
-    for strategy in ({}, {"broadcast_cells_max": 0}):
-        plan = _plan(knn.nearest_donors(m.masked, m.cells, 15, **strategy))
+    for one_block in (2000, 0):
+        plan = _plan(knn.nearest_donors(m.masked, m.cells, 15, one_block_rows=one_block))
         assert "WindowGroupLimit" in plan
         assert not any(n in plan for n in CROSS_NODES + PYTHON_NODES)
 
@@ -43,3 +45,17 @@ def test_evaluation_has_no_python_or_cartesian_nodes(spark):
 def test_race_filter_reaches_the_scan(spark):
     rows = imputation.cohort_rows(Tables(spark, data_dir("sf0.01")), race_id="R-none")
     assert "EqualTo(race_id,R-none)" in _plan(rows)
+
+
+def test_neighbour_search_skips_most_donors(spark):
+    """Correlated made-up times: few blocks of donors can hold one of the 15 nearest."""
+    values = [f"0.95 * pace + 0.3 * randn({k}) `{s}`" for k, s in enumerate(MODEL_SPLITS, 2)]
+    rows = (spark.range(30_000).selectExpr("id", "randn(1) pace")
+            .selectExpr("string(id) athlete_id", "'r' race_id", "'e' event_id", *values))
+    rows = cut_lineage(rows, "rows")
+    cells = rows.where("athlete_id % 100 = 0").selectExpr("athlete_id", "race_id", "event_id", "'10K' split")
+    receivers = knn._receivers(rows, cells, "race_id", MODEL_SPLITS)
+    donors = knn.donor_blocks(rows)
+    blocks = knn.candidate_blocks(donors, receivers, 15)
+    compared = blocks.join(donors.groupBy("block").count(), "block").agg({"count": "sum"}).first()[0]
+    assert 0 < compared < 0.25 * 30_000 * 300
