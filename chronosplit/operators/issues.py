@@ -16,7 +16,7 @@ from chronosplit.config import PARTICIPATION
 from chronosplit.functions.text import race_key as race_key_of
 from chronosplit.operators.readings import current_readings
 from chronosplit.sources.documents import (integer_member, issue_columns, issue_items,
-                                           string_member)
+                                           string_member, text_member)
 
 LATEST = ["issue_time", "file_name", "element_no", "item_no"]
 
@@ -106,17 +106,46 @@ def activity_by_type(issues: DataFrame) -> DataFrame:
                  F.count_distinct("athlete_id").alias("n_athletes")))
 
 
-def status_patches(items: DataFrame, races: DataFrame) -> DataFrame:
-    """Latest changeStatus patch with a string status per (athlete, race)."""
+def latest_event_patches(items: DataFrame, races: DataFrame, issue_type: str, field: str) -> DataFrame:
+    """Latest string ``field`` of the first event patch per (athlete, race), as ``<field>_after``."""
     hdr = issue_columns(items, keep_item=True).drop("body")
-    p = (hdr.where(F.col("type") == "changeStatus")
-         .withColumn("status_after", string_member(F.col("item"), "$.data.events[0].status"))
-         .where(F.col("status_after").isNotNull())
+    after = f"{field}_after"
+    p = (hdr.where(F.col("type") == issue_type)
+         .withColumn(after, string_member(F.col("item"), f"$.data.events[0].{field}"))
+         .where(F.col(after).isNotNull())
          .join(race_of_key(races), "race_key"))
     return (p.groupBy("athlete_id", "race_id")
-            .agg(F.max(F.struct(latest_order().alias("o"), F.col("status_after"), F.col("issue_id")))
+            .agg(F.max(F.struct(latest_order().alias("o"), F.col(after), F.col("issue_id")))
                  .alias("_l"))
-            .select("athlete_id", "race_id", "_l.status_after", "_l.issue_id"))
+            .select("athlete_id", "race_id", f"_l.{after}", "_l.issue_id"))
+
+
+def status_patches(items: DataFrame, races: DataFrame) -> DataFrame:
+    """Latest changeStatus patch with a string status per (athlete, race)."""
+    return latest_event_patches(items, races, "changeStatus", "status")
+
+
+def category_patches(items: DataFrame, races: DataFrame) -> DataFrame:
+    """Latest changeRanking patch with a string category per (athlete, race)."""
+    return latest_event_patches(items, races, "changeRanking", "category")
+
+
+def issue_tables(issue_docs: DataFrame) -> dict[str, DataFrame]:
+    """Issue documents as four tables: header, athlete_patch, event_patch and time_patch."""
+    hdr = issue_columns(issue_items(issue_docs), keep_item=True)
+    it, e = F.col("item"), F.col("_e")
+    place = ["file_name", "element_no", "item_no"]
+    profile = ("name", "surname", "birthdate", "gender", "nationality", "club")
+    people = hdr.select(*place, "issue_id", "athlete_id", *[text_member(it, f"$.data.{f}").alias(f) for f in profile])
+    events = hdr.select(*place, "issue_id", F.posexplode(F.try_variant_get(it, "$.data.events", "array<variant>"))
+                        .alias("event_pos", "_e"))
+    return {
+        "header": hdr.drop("item"),
+        "athlete_patch": people.where(F.coalesce(*profile).isNotNull()),
+        "event_patch": events.select(*place, F.col("event_pos").cast("int"), "issue_id",
+                                     *[text_member(e, f"$.{f}").alias(f) for f in ("status", "category", "team")],
+                                     F.try_variant_get(e, "$.chip", "array<string>").alias("chip")),
+        "time_patch": issue_split_corrections(issue_docs)}
 
 
 PATCH_FIELDS = ("name", "surname", "birthdate")

@@ -29,8 +29,8 @@ def segment_times(readings: DataFrame, start_split: str = START_SPLIT) -> DataFr
     return segments_of_current(current, start_split)
 
 
-def segments_of_current(current: DataFrame, start_split: str = START_SPLIT) -> DataFrame:
-    """Segment times from readings that are already one per checkpoint."""
+def with_segments(current: DataFrame, start_split: str = START_SPLIT) -> DataFrame:
+    """``current``, one reading per checkpoint, with ``net_sec``, ``prev_split`` and ``time_split_sec``."""
     w = Window.partitionBy(*PARTICIPATION).orderBy(F.col("netTime").asc_nulls_last(),
                                                    F.col("split"))
     net = ms_to_sec("netTime")
@@ -39,11 +39,16 @@ def segments_of_current(current: DataFrame, start_split: str = START_SPLIT) -> D
     seg = (F.when(F.col("split") == start_split, F.lit(0.0))
            .when(first, net)
            .otherwise(net - prev_net))
-    return current.select("reading_id", *PARTICIPATION, "split", net.alias("net_sec"),
-                          F.lag("split", 1).over(w).alias("prev_split"),
+    return current.select("*", net.alias("net_sec"), F.lag("split", 1).over(w).alias("prev_split"),
                           seg.alias("time_split_sec"))
 
 
+def segments_of_current(current: DataFrame, start_split: str = START_SPLIT) -> DataFrame:
+    """Segment times from readings that are already one per checkpoint."""
+    return with_segments(current, start_split).select("reading_id", *PARTICIPATION, "split", "net_sec",
+                                                      "prev_split", "time_split_sec")
+
+
 def negative_segments(segments: DataFrame) -> DataFrame:
     """Segments below zero.  With net-time ordering only a negative first reading shows up."""
     return (segments.where(F.col("time_split_sec") < 0)

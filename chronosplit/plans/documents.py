@@ -57,29 +57,8 @@ def run_issue_corrections_csv(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_normalize_issue_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes header, athlete-patch, event-patch and time-patch tables; returns event patches."""
-    t = Tables(spark, tables_dir)
-    items = docs.issue_items(t.issue_docs)
-    hdr = docs.issue_columns(items, keep_item=True)
-    it = F.col("item")
-    publish(hdr.drop("item"), lake_path(spark, "issues", "header"))
-    publish(hdr.select("file_name", "element_no", "item_no", "issue_id", "athlete_id",
-                       *[docs.text_member(it, f"$.data.{f}").alias(f) for f in
-                         ("name", "surname", "birthdate", "gender", "nationality", "club")])
-            .where("coalesce(name, surname, birthdate, gender, nationality, club) is not null"),
-            lake_path(spark, "issues", "athlete_patch"))
-    ev = hdr.select("file_name", "element_no", "item_no", "issue_id",
-                    F.posexplode(F.try_variant_get(it, "$.data.events", "array<variant>"))
-                    .alias("event_pos", "_e"))
-    e = F.col("_e")
-    patches = ev.select("file_name", "element_no", "item_no", F.col("event_pos").cast("int"),
-                        "issue_id",
-                        docs.text_member(e, "$.status").alias("status"),
-                        docs.text_member(e, "$.category").alias("category"),
-                        docs.text_member(e, "$.team").alias("team"),
-                        F.try_variant_get(e, "$.chip", "array<string>").alias("chip"))
-    patches = publish(patches, lake_path(spark, "issues", "event_patch"))
-    publish(iss.issue_split_corrections(t.issue_docs), lake_path(spark, "issues", "time_patch"))
-    return patches
+    tables = iss.issue_tables(Tables(spark, tables_dir).issue_docs)
+    return {name: publish(table, lake_path(spark, "issues", name)) for name, table in tables.items()}["event_patch"]
 
 
 def run_normalize_athlete_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

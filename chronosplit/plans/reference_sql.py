@@ -778,3 +778,99 @@ incidents AS (
 SELECT i.*, EXISTS (SELECT 1 FROM corr c JOIN rk USING (race_key) WHERE c.split_time IS NOT NULL
                     AND c.athlete_id = i.athlete_id AND rk.race_id = i.race_id AND c.split_name = i.split) AS handled
 FROM incidents i"""
+
+
+# ---- official state: tables, athlete documents and issues together ---------
+
+
+def _latest_event_patch(name: str, issue_type: str, field: str) -> str:
+    return f"""
+{name} AS (SELECT * FROM (
+  SELECT issues.athlete_id, rk.race_id, json_extract_string(item, '$.data.events[0].{field}') AS after,
+         row_number() OVER (PARTITION BY issues.athlete_id, rk.race_id
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM issues JOIN rk USING (race_key) WHERE type = '{issue_type}'
+    AND json_type(json_extract(item, '$.data.events[0].{field}')) = 'VARCHAR') WHERE rn = 1)"""
+
+
+_OFFICIAL = _CORRECTIONS + "," + _RACE_KEYS + "," + _CURRENT + "," + _EVENT_STD + "," + (
+    _DOC_CHECKPOINTS.replace("evs AS", "doc_evs AS").replace("FROM evs", "FROM doc_evs").replace("SELECT evs.*", "SELECT doc_evs.*")
+    .replace("tms AS", "doc_tms AS").replace("FROM tms t", "FROM doc_tms t")) + "," + _latest_event_patch(
+    "new_status", "changeStatus", "status") + "," + _latest_event_patch("new_category", "changeRanking", "category") + """,
+doc_parts AS (SELECT * FROM (
+  SELECT athlete_id, re.race_id, re.event_id, json_extract_string(evt, '$.status') AS status,
+         json_extract_string(evt, '$.category') AS category,
+         row_number() OVER (PARTITION BY athlete_id, re.event_id ORDER BY element_no DESC, file_name DESC) AS rn
+  FROM doc_evs JOIN race_events re ON re.event_id = json_extract_string(evt, '$.event_id')) WHERE rn = 1),
+table_parts AS (SELECT * FROM (
+  SELECT athlete_id, race_id, event_id, status, category,
+         row_number() OVER (PARTITION BY athlete_id, race_id, event_id
+                            ORDER BY updated_at DESC, status, category NULLS LAST) AS rn FROM participations)
+  WHERE rn = 1 AND (athlete_id, race_id, event_id) NOT IN (SELECT athlete_id, race_id, event_id FROM doc_parts)),
+both_parts AS (SELECT *, 'doc' AS source FROM doc_parts UNION ALL SELECT *, 'table' FROM table_parts),
+op AS (SELECT p.athlete_id, p.race_id, p.event_id, source, coalesce(s.after, status) AS status,
+              coalesce(c.after, category) AS category
+       FROM both_parts p LEFT JOIN new_status s USING (athlete_id, race_id) LEFT JOIN new_category c USING (athlete_id, race_id)),
+fixes AS (SELECT * FROM (
+  SELECT corr.athlete_id, rk.race_id, corr.split_name AS split, split_time,
+         row_number() OVER (PARTITION BY corr.athlete_id, rk.race_id, corr.split_name
+           ORDER BY issue_time DESC NULLS LAST, file_name DESC, element_no DESC, item_no DESC) AS rn
+  FROM corr JOIN rk USING (race_key) WHERE split_time IS NOT NULL) WHERE rn = 1),
+doc_reads AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id, race_id, event_id, split ORDER BY element_no DESC, file_name DESC) AS rn
+  FROM docrows) WHERE rn = 1),
+reads AS (
+  SELECT op.athlete_id, op.race_id, op.event_id, split, NULL::BIGINT AS time, rawTime
+  FROM op JOIN doc_reads USING (athlete_id, race_id, event_id) WHERE source = 'doc'
+  UNION ALL SELECT op.athlete_id, op.race_id, op.event_id, split, time, rawTime
+  FROM op JOIN cur USING (athlete_id, race_id, event_id) WHERE source = 'table'),
+oc AS (
+  SELECT r.athlete_id, r.race_id, r.event_id, r.split,
+         coalesce(f.split_time, r.time, floor((epoch_us(r.rawTime) - epoch_us(g.gun_time)) / 1000)::BIGINT) AS official_ms
+  FROM reads r LEFT JOIN fixes f USING (athlete_id, race_id, split) LEFT JOIN race_events g ON g.event_id = r.event_id)"""
+
+RACE_BUNDLE = "WITH" + _OFFICIAL + """,
+course_rows AS (SELECT DISTINCT event_id, split, position FROM course_points),
+flags AS (
+  SELECT op.athlete_id, op.race_id, op.event_id, c.position,
+         NOT EXISTS (SELECT 1 FROM oc WHERE oc.athlete_id = op.athlete_id AND oc.race_id = op.race_id
+                     AND oc.event_id = op.event_id AND oc.split = c.split) AS miss
+  FROM op JOIN course_rows c USING (event_id)),
+islands AS (SELECT *, position - row_number() OVER (PARTITION BY athlete_id, race_id, event_id ORDER BY position) AS g
+            FROM flags WHERE miss),
+lengths AS (SELECT athlete_id, race_id, event_id, g, count(*) AS n FROM islands GROUP BY ALL),
+gaps AS (SELECT athlete_id, race_id, event_id, sum(n)::INT AS missing, max(n)::INT AS longest FROM lengths GROUP BY ALL)
+SELECT athlete_id, race_id, event_id, source, status, category, event_std,
+       coalesce(missing, 0) AS splits_missing, coalesce(longest, 0) AS max_consecutive_missing
+FROM op LEFT JOIN gaps USING (athlete_id, race_id, event_id)
+LEFT JOIN (SELECT event_id, event_std FROM ev) USING (event_id)"""
+
+_RESULTS = _OFFICIAL + """,
+finishes AS (
+  SELECT op.*, official_ms, coalesce(status = 'finished' AND official_ms IS NOT NULL, false) AS ranked
+  FROM op LEFT JOIN (SELECT * FROM oc WHERE split = 'Meta') USING (athlete_id, race_id, event_id)),
+official AS (
+  SELECT athlete_id, race_id, event_id, status, category, official_ms,
+         CASE WHEN ranked THEN rank() OVER (PARTITION BY event_id, ranked ORDER BY official_ms) END::INT AS place,
+         CASE WHEN ranked AND category IS NOT NULL
+              THEN rank() OVER (PARTITION BY event_id, ranked, category ORDER BY official_ms) END::INT AS category_place
+  FROM finishes)"""
+
+OFFICIAL_RESULTS = "WITH" + _RESULTS + "\nSELECT * FROM official"
+
+RACE_RULES = "WITH" + _RESULTS + """,
+covered AS (SELECT o.*, event_std FROM official o JOIN (SELECT event_id, event_std FROM ev) USING (event_id)
+            WHERE place IS NOT NULL AND event_std IN ('media', 'maraton')),
+between_points AS (SELECT DISTINCT event_id, split FROM course_points WHERE position > 0 AND split <> 'Meta'),
+missed AS (
+  SELECT c.athlete_id, c.race_id, c.event_id, count(*) AS n FROM covered c JOIN between_points b USING (event_id)
+  WHERE NOT EXISTS (SELECT 1 FROM oc WHERE oc.athlete_id = c.athlete_id AND oc.race_id = c.race_id
+                    AND oc.event_id = c.event_id AND oc.split = b.split) GROUP BY ALL),
+judged AS (
+  SELECT c.*, coalesce(n, 0) AS n,
+         official_ms > CASE event_std WHEN 'media' THEN 10800000 ELSE 21600000 END AS late
+  FROM covered c LEFT JOIN missed USING (athlete_id, race_id, event_id)),
+ruled AS (SELECT *, CASE WHEN NOT late THEN official_ms + 120000 * n END AS ruled_ms FROM judged)
+SELECT athlete_id, race_id, event_id, (n + late::INT)::INT AS broken_rules, 120 * n AS penalty_sec, late AS disqualified,
+       ruled_ms, CASE WHEN NOT late THEN rank() OVER (PARTITION BY event_id ORDER BY ruled_ms NULLS LAST) END::INT AS ruled_place
+FROM ruled"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chronosplit.plans import documents, features, imputation, lake, results, timing
+from chronosplit.plans import documents, features, imputation, lake, official, results, timing
 from chronosplit.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -114,6 +114,9 @@ WHOLE = [
     (documents.run_upsert_athlete_docs, ref.UPSERT_ATHLETE_DOCS),
     (documents.run_preview_races, ref.PREVIEW_RACES),
     (lake.run_race_tables_ingest, ref.RACE_TABLES_INGEST),
+    (official.run_race_bundle_build, ref.RACE_BUNDLE),
+    (official.run_official_race_results, ref.OFFICIAL_RESULTS),
+    (official.run_apply_race_rules, ref.RACE_RULES),
 ]
 
 
