@@ -180,3 +180,25 @@ def athlete_issue_list(issues: DataFrame, athlete_ids: DataFrame) -> DataFrame:
             .select("race_key", "file_name", "element_no", "item_no", "issue_id", "type",
                     "athlete_id", "body")
             .orderBy("file_name", "element_no", "item_no"))
+
+
+def _id_core(athlete_id: Column) -> Column:
+    """What stays equal when an id is retyped: no outer white space, no case, no leading zeros of a number."""
+    core = F.lower(F.regexp_replace(athlete_id, r"^\s+|\s+$", ""))
+    return F.when(core.rlike("^[0-9]+$"), F.regexp_replace(core, "^0+", "")).otherwise(core)
+
+
+def unmatched_athletes(issues: DataFrame, participants: DataFrame, races: DataFrame) -> DataFrame:
+    """Issues whose athlete_id is not exactly that of a participant (race_id, athlete_id) of their race.
+
+    ``candidates`` counts the race's participants with an id alike (see ``_id_core``);
+    a single one is suggested.
+    """
+    people = participants.distinct()
+    alike = people.groupBy("race_id", _id_core(F.col("athlete_id")).alias("core")).agg(
+        F.count(F.lit(1)).cast("int").alias("candidates"), F.min("athlete_id").alias("only"))
+    lost = (issues.where("athlete_id is not null").join(race_of_key(races), "race_key", "left")
+            .join(people, ["race_id", "athlete_id"], "left_anti").withColumn("core", _id_core(F.col("athlete_id"))))
+    return lost.join(alike, ["race_id", "core"], "left").select(
+        "file_name", "element_no", "item_no", "race_id", "athlete_id", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("only")).alias("suggested_id"))

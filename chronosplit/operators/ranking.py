@@ -32,3 +32,18 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column]
     return (d.join(offsets, [*group_cols, "_bucket"])
             .withColumn(name, (F.col("_offset") + fn.over(within)).cast("int"))
             .drop("_bucket", "_offset"))
+
+
+def bucketed_running_sum(df: DataFrame, group_cols: list[str], order_col: str, value: str, bucket: Column,
+                         name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of ``group_cols`` up to and including each row.
+
+    ``order_col`` tells the rows of a group apart, and ``bucket`` does not decrease along it.
+    """
+    d = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = d.groupBy(*group_cols, "_bucket").agg(F.sum(value).alias("_sum")).select(
+        *group_cols, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
+    return (d.join(earlier, [*group_cols, "_bucket"])
+            .withColumn(name, F.col("_offset") + F.sum(value).over(within)).drop("_bucket", "_offset"))

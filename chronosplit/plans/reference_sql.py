@@ -874,3 +874,44 @@ ruled AS (SELECT *, CASE WHEN NOT late THEN official_ms + 120000 * n END AS rule
 SELECT athlete_id, race_id, event_id, (n + late::INT)::INT AS broken_rules, 120 * n AS penalty_sec, late AS disqualified,
        ruled_ms, CASE WHEN NOT late THEN rank() OVER (PARTITION BY event_id ORDER BY ruled_ms NULLS LAST) END::INT AS ruled_place
 FROM ruled"""
+
+GENERAL_RANKING = "WITH" + _RESULTS + """,
+stages AS (
+  SELECT race_id, event_id, row_number() OVER (PARTITION BY race_id ORDER BY gun_time, event_id)::INT AS stage_no
+  FROM race_events WHERE regexp_full_match(regexp_replace(trim(strip_accents(lower(trim(event_name)))), '\\s+', ' ', 'g'),
+                                           '(stage|etapa) [0-9]+')),
+ran AS (SELECT race_id, stage_no, athlete_id, official_ms FROM official JOIN stages USING (race_id, event_id)
+        WHERE place IS NOT NULL),
+totals AS (
+  SELECT a.race_id, a.stage_no, a.athlete_id, sum(b.official_ms)::BIGINT AS total_ms
+  FROM ran a JOIN ran b ON b.race_id = a.race_id AND b.athlete_id = a.athlete_id AND b.stage_no <= a.stage_no
+  GROUP BY ALL HAVING count(*) = a.stage_no)
+SELECT *, rank() OVER (PARTITION BY race_id, stage_no ORDER BY total_ms)::INT AS place,
+       total_ms - min(total_ms) OVER (PARTITION BY race_id, stage_no) AS gap_ms FROM totals"""
+
+_CORE = "CASE WHEN regexp_full_match(trim({0}), '[0-9]+') THEN ltrim(trim({0}), '0') ELSE lower(trim({0})) END"
+
+UNMATCHED_ISSUE_ATHLETES = "WITH" + _OFFICIAL + """,
+people AS (SELECT DISTINCT race_id, athlete_id FROM participations UNION SELECT race_id, athlete_id FROM doc_parts)
+SELECT file_name, element_no, item_no, rk.race_id, i.athlete_id, count(p.athlete_id)::INT AS candidates,
+       CASE WHEN count(p.athlete_id) = 1 THEN min(p.athlete_id) END AS suggested_id
+FROM issues i LEFT JOIN rk USING (race_key)
+LEFT JOIN people p ON p.race_id = rk.race_id AND """ + _CORE.format("p.athlete_id") + " = " + _CORE.format("i.athlete_id") + """
+WHERE i.athlete_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM people x WHERE x.race_id = rk.race_id AND x.athlete_id = i.athlete_id)
+GROUP BY ALL"""
+
+COURSE_SECTION_PEAKS = "WITH" + _CURRENT + """,
+course AS (SELECT DISTINCT event_id, split, position FROM course_points),
+passes AS (
+  SELECT athlete_id, race_id, event_id, rawTime AS entered, arg_max(split, position) AS split, max(position) AS position
+  FROM cur JOIN course USING (event_id, split) WHERE rawTime IS NOT NULL GROUP BY ALL),
+stays AS (SELECT *, lead(entered) OVER (PARTITION BY athlete_id, race_id, event_id ORDER BY entered) AS gone FROM passes),
+on_course AS (SELECT * FROM stays WHERE gone IS NOT NULL
+              AND position < (SELECT max(position) FROM course c WHERE c.event_id = stays.event_id)),
+filled AS (
+  SELECT a.race_id, a.event_id, a.split, a.entered AS moment, count(DISTINCT (b.athlete_id, b.entered)) AS runners
+  FROM on_course a JOIN on_course b ON b.race_id = a.race_id AND b.event_id = a.event_id AND b.split = a.split
+       AND b.entered <= a.entered AND a.entered < b.gone GROUP BY ALL)
+SELECT race_id, event_id, split, max(runners) AS peak_runners, arg_max(moment, row(runners, -epoch_us(moment))) AS peak_at
+FROM filled GROUP BY ALL"""

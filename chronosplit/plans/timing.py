@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronosplit.operators import readings as rd
 from chronosplit.operators.companions import constant_companions
+from chronosplit.operators.crowding import runners_on_sections, section_peaks
 from chronosplit.operators import segments as sg
 from chronosplit.session import lake_path
 from chronosplit.sources.sinks import publish
@@ -62,3 +63,10 @@ def run_shared_chip_suspects(spark: SparkSession, tables_dir: str, max_gap: floa
     """Pairs of athletes who pass every checkpoint of a course together."""
     t = Tables(spark, tables_dir)
     return constant_companions(t.checkpoint_times, t.course_points, max_gap)
+
+
+def run_course_section_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each course section was fullest; also writes the runners on it at every change."""
+    t = Tables(spark, tables_dir)
+    runners = publish(runners_on_sections(t.checkpoint_times, t.course_points), lake_path(spark, "runners_on_sections"))
+    return section_peaks(runners)

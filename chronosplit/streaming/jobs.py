@@ -14,12 +14,13 @@ from chronosplit.config import PARTICIPATION
 from chronosplit.operators import athlete_docs as ad
 from chronosplit.operators.incidents import timing_incidents
 from chronosplit.operators.issues import issue_split_corrections, race_of_key
+from chronosplit.operators.people import current_athletes
 from chronosplit.operators.ranking import bucketed_rank
 from chronosplit.operators.readings import current_readings
 from chronosplit.operators.segments import segments_of_current
 from chronosplit.sources import documents as docs
 from chronosplit.sources.sinks import publish
-from chronosplit.sources.tables import read_table
+from chronosplit.sources.tables import SCHEMAS, read_table
 from chronosplit.streaming.common import (batch_writer, read_log, read_stream, process_available,
                                           stream_home)
 
@@ -44,15 +45,12 @@ def run_stream_checkpoint_ingest(spark: SparkSession, tables_dir: str,
                 .dropDuplicates(["reading_id"])
                 .join(course, ["event_id", "split"], "left"))
     writer = batch_writer(home, {
-        "readings": lambda b: b.where(F.col("_valid").isNotNull()).select(*READING_OUT),
+        "readings": lambda b: b.where(F.col("_valid").isNotNull()).drop("_valid"),
         "quarantine": lambda b: b.where(F.col("_valid").isNull()).select(
             "reading_id", F.lit("unknown_split").alias("reason"), *READING_OUT[1:]),
     })
     process_available(readings.writeStream.foreachBatch(writer), f"{home}/_checkpoint")
-    out = read_log(spark, f"{home}/readings",
-                   "reading_id long, athlete_id string, race_id string, event_id string, split string, "
-                   "netTime long, rawTime timestamp, ingested_at timestamp")
-    return out.select(*READING_OUT)
+    return read_log(spark, f"{home}/readings", SCHEMAS["checkpoint_times"]).select(*READING_OUT)
 
 
 def run_stream_issue_ingest(spark: SparkSession, tables_dir: str,
@@ -235,38 +233,68 @@ def run_live_checkpoint_counts(spark: SparkSession, tables_dir: str,
             .agg(F.max_by("passes", "batch_id").alias("passes")))
 
 
+DOC_CHECKPOINTS_SCHEMA = ("file_name string, element_no int, athlete_id string, race_id string, event_id string, "
+                          "split string, distance double, time long, netTime long, net_sec double, rawTime timestamp")
+DOC_ATHLETES_SCHEMA = "file_name string, element_no int, athlete_id string, " + ", ".join(f"{f} string" for f in ad.PROFILE_FIELDS)
+
+
 def run_stream_athlete_docs_upsert(spark: SparkSession, tables_dir: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merges athlete documents into the checkpoint lake table as they arrive.
+    """Merges athlete documents into the checkpoint and athlete lake tables as they arrive.
 
-    Each batch appends its normalised document checkpoints (and quarantines
-    records without an id); the merged table is the document rows, latest
-    record per checkpoint, replacing the table readings of their participations.
+    The checkpoint table is partitioned by race and starts as the recorded readings.  A
+    batch adds its documents to a log and then rewrites the races they belong to, document
+    rows replacing the readings of their participations.  It also writes the newest profile
+    of every athlete it has a record of.  Records without an id go to quarantine.  A
+    replayed batch writes the same rows to the same places.
     """
     home = stream_home(spark, "athlete_docs_upsert", tables_dir)
     events = read_table(spark, tables_dir, "race_events")
+    readings = read_table(spark, tables_dir, "checkpoint_times")
+    lake = f"{home}/checkpoints"
 
-    def doc_participations(batch: DataFrame) -> DataFrame:
+    def documented(batch: DataFrame) -> DataFrame:
         return ad.doc_participations(ad.athlete_rows(batch), events)
 
-    def doc_rows(batch: DataFrame) -> DataFrame:
-        return ad.doc_checkpoints(doc_participations(batch))
-
-    def doc_keys(batch: DataFrame) -> DataFrame:
-        return doc_participations(batch).select(*PARTICIPATION).distinct()
-
     def quarantined(batch: DataFrame) -> DataFrame:
         return (ad.athlete_rows(batch).where(F.col("athlete_id").isNull())
                 .select("file_name", "element_no", "body", F.lit("null_athlete_id").alias("reason")))
 
+    def doc_log() -> tuple[DataFrame, DataFrame]:
+        return (read_log(spark, f"{home}/doc_checkpoints", DOC_CHECKPOINTS_SCHEMA),
+                read_log(spark, f"{home}/doc_participations", "athlete_id string, race_id string, event_id string"))
+
+    def write_races(checkpoints: DataFrame) -> None:
+        (checkpoints.repartition("race_id", F.pmod(F.xxhash64("athlete_id"), F.lit(16)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_id").parquet(lake))
+
+    def newest_profiles(batch: DataFrame) -> DataFrame:
+        log = read_log(spark, f"{home}/doc_athletes", DOC_ATHLETES_SCHEMA)
+        return ad.latest_profiles(log.join(ad.athlete_rows(batch).select("athlete_id").distinct(), "athlete_id", "left_semi"))
+
+    write_logs = batch_writer(home, {
+        "doc_checkpoints": lambda b: ad.doc_checkpoints(documented(b)),
+        "doc_participations": lambda b: documented(b).select(*PARTICIPATION).distinct(),
+        "doc_athletes": lambda b: ad.doc_athletes(ad.athlete_rows(b)),
+        "profiles": newest_profiles, "quarantine": quarantined})
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_logs(batch, batch_id)
+        touched = (spark.read.parquet(f"{home}/doc_participations/batch_id={batch_id}")
+                   .select(F.col("race_id").alias("touched")).distinct())
+
+        def here(df: DataFrame) -> DataFrame:
+            return df.join(touched, F.col("race_id").eqNullSafe(F.col("touched")), "left_semi")
+
+        rows, keys = doc_log()
+        write_races(ad.upsert_checkpoints(here(rows), here(keys), here(readings)))
+
+    if read_log(spark, lake, SCHEMAS["checkpoint_times"]).isEmpty():
+        rows, keys = doc_log()
+        write_races(ad.upsert_checkpoints(rows, keys, readings))
     stream = read_stream(spark, tables_dir, "athlete_docs", max_files_per_trigger)
-    process_available(stream.writeStream.foreachBatch(batch_writer(home, {
-        "doc_checkpoints": doc_rows, "doc_participations": doc_keys, "quarantine": quarantined})), f"{home}/_checkpoint")
-    log = read_log(spark, f"{home}/doc_checkpoints",
-                   "file_name string, element_no int, athlete_id string, race_id string, "
-                   "event_id string, split string, distance double, time long, netTime long, "
-                   "net_sec double, rawTime timestamp")
-    keys = read_log(spark, f"{home}/doc_participations", "athlete_id string, race_id string, event_id string")
-    merged = ad.upsert_checkpoints(log, keys, read_table(spark, tables_dir, "checkpoint_times"))
-    merged.write.mode("overwrite").parquet(f"{home}/checkpoints")
-    return spark.read.parquet(f"{home}/checkpoints").select(*ad.UPSERT_COLUMNS)
+    process_available(stream.writeStream.foreachBatch(merge), f"{home}/_checkpoint")
+    profiles = latest_versions(read_log(spark, f"{home}/profiles", DOC_ATHLETES_SCHEMA), ("athlete_id",))
+    publish(ad.replace_profiles(profiles, current_athletes(read_table(spark, tables_dir, "athletes"))), f"{home}/athletes")
+    types = {f.name: f.dataType for f in SCHEMAS["checkpoint_times"]}
+    return spark.read.parquet(lake).select(*[F.col(c).cast(types.get(c, "string")) for c in ad.UPSERT_COLUMNS])

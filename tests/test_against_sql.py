@@ -117,6 +117,9 @@ WHOLE = [
     (official.run_race_bundle_build, ref.RACE_BUNDLE),
     (official.run_official_race_results, ref.OFFICIAL_RESULTS),
     (official.run_apply_race_rules, ref.RACE_RULES),
+    (official.run_stage_race_general_ranking, ref.GENERAL_RANKING),
+    (official.run_unmatched_issue_athletes, ref.UNMATCHED_ISSUE_ATHLETES),
+    (timing.run_course_section_peaks, ref.COURSE_SECTION_PEAKS),
 ]
 
 
