@@ -2,13 +2,15 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors,
 less to the farther ones.  A container's points are discounted by the share of its text
-that lies in links.  The best container gives the main text, with siblings that read
-like part of it.
+that lies in links.  The best container gives the main text, together with what stands
+beside it or beside one of its ancestors and reads like part of it: headings, paragraphs
+and containers with enough points of their own.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,6 +24,7 @@ figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table t
 ul header footer nav aside form""".split())
 LEFT_OUT = frozenset("""aside audio button canvas dialog embed footer form head iframe input menu nav noscript
 object option script select style svg template textarea title video""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 OWN_KIND = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "table tr", "th": "table tr",
             "option": "select"}
@@ -33,12 +36,17 @@ NOT_MAIN_ROLES = frozenset("navigation banner contentinfo complementary search d
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "out", "points")
+    __slots__ = ("tag", "parent", "parts", "out", "points", "chars", "linked", "own_chars", "commas")
 
     def __init__(self, tag: str, parent: Node | None, out: bool = False) -> None:
         self.tag, self.parent, self.out = tag, parent, out
         self.parts: list[Node | str] = []
         self.points = 0.0
+        self.chars = self.linked = self.own_chars = self.commas = 0
+
+    @property
+    def link_share(self) -> float:
+        return self.linked / self.chars if self.chars else 0.0
 
 
 class PageTree(HTMLParser):
@@ -48,12 +56,17 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.now = Node("html", None)
         self.nodes: list[Node] = []
+        self.open: Counter[str] = Counter()
 
     def _close(self, tags: frozenset[str] | set[str], within: set[str]) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.now
         while node.parent is not None and node.tag not in within:
             if node.tag in tags:
-                self.now = node.parent
+                while self.now is not node.parent:
+                    self.open[self.now.tag] -= 1
+                    self.now = self.now.parent
                 return
             node = node.parent
 
@@ -70,15 +83,13 @@ class PageTree(HTMLParser):
         out = (tag in LEFT_OUT or "hidden" in named or named.get("role") in NOT_MAIN_ROLES
                or tag not in ("article", "main") and bool(NOT_MAIN.search(label)))
         if tag == "header":
-            node = self.now
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            out = out or node is None
+            out = out or not (self.open["article"] or self.open["main"])
         node = Node(tag, self.now, out)
         self.now.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
             self.now = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,23 +132,41 @@ def _blocks(top: Node) -> list[str]:
     return blocks
 
 
-def _link_share(node: Node) -> float:
-    """Share of a node's characters that lie in links."""
-    total = linked = 0
-    stack = [(node, node.tag == "a")]
-    while stack:
-        part, link = stack.pop()
-        for p in part.parts:
-            if isinstance(p, str):
-                total += len(p)
-                linked += len(p) * link
-            elif not p.out:
-                stack.append((p, link or p.tag == "a"))
-    return linked / total if total else 0.0
+def _measure(nodes: list[Node]) -> None:
+    """Characters, link characters and commas of all nodes; ``nodes`` has parents before their children."""
+    blocks: dict[Node, Node] = {}
+    for node in nodes:
+        node.out = node.out or node.parent is not None and node.parent.out
+        block = blocks[node] = node if node.tag in BLOCKS or node.parent is None else blocks[node.parent]
+        for text in (" ".join(p.split()) for p in node.parts if isinstance(p, str)):
+            node.chars += len(text)
+            block.own_chars += len(text)
+            block.commas += text.count(",")
+    for node in reversed(nodes):
+        if node.tag == "a":
+            node.linked = node.chars
+        if node.parent is not None and not node.out:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+
+
+def _best_container(nodes: list[Node]) -> Node:
+    """The node with most points after its links are discounted; paragraphs pass theirs to their ancestors."""
+    for node in nodes:
+        if node.out or not node.own_chars:
+            continue
+        inner = node.tag in ("p", "pre", "td", "blockquote", "li", "dd", "dt") or node.tag in HEADINGS
+        holder, points = (node.parent or node) if inner else node, _text_points(node.own_chars, node.commas)
+        for _ in range(5):
+            if holder is None:
+                break
+            holder.points += points
+            holder, points = holder.parent, points / 2
+    return max(nodes, key=lambda n: n.points * (1 - n.link_share))
 
 
-def _text_points(text: str) -> float:
-    return 0.1 + (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)
+def _text_points(chars: int, commas: int) -> float:
+    return 0.1 + (chars >= 25) + commas + min(chars / 100, 3)
 
 
 def main_text(html: str | None) -> str:
@@ -145,42 +174,18 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
-    scored = [tree.root]
-    for node in [tree.root, *tree.nodes]:
-        node.out = node.out or node.parent is not None and node.parent.out
-        if node.out:
-            continue
-        own = " ".join("".join(p if isinstance(p, str) else " " if p.tag in BLOCKS else
-                               "".join(_blocks(p)) for p in node.parts).split()) if node.tag in BLOCKS else ""
-        if not own:
-            continue
-        inner = node.tag in ("p", "pre", "td", "blockquote", "li", "dd", "dt") or node.tag[0] == "h"
-        holder, share = (node.parent or node) if inner else node, 1.0
-        for _ in range(5):
-            if holder is None:
-                break
-            if not holder.points:
-                scored.append(holder)
-            holder.points += _text_points(own) * share
-            holder, share = holder.parent, share / 2
-    links = {id(n): _link_share(n) for n in scored}
-    best = max(scored, key=lambda n: n.points * (1 - links[id(n)]))
-    node = best
-    while node is not None:
-        if node.tag in ("article", "main"):
-            best = node
+    nodes = [tree.root, *tree.nodes]
+    _measure(nodes)
+    best = _best_container(nodes)
+    least, before, after, node = max(10.0, 0.2 * best.points), [], [], best
+    while node.parent is not None:
+        beside = [p for p in node.parent.parts if p is node or not isinstance(p, str) and not p.out and (
+            p.link_share < 0.25 if p.tag == "p" or p.tag in HEADINGS else p.points * (1 - p.link_share) >= least)]
+        place = beside.index(node)
+        before.append([text for part in beside[:place] for text in _blocks(part)])
+        after.append([text for part in beside[place + 1:] for text in _blocks(part)])
         node = node.parent
-    if best.parent is None:
-        return "\n".join(_blocks(best))
-    least, blocks = max(10.0, 0.2 * best.points), []
-    for part in best.parent.parts:
-        if isinstance(part, str) or part.out:
-            continue
-        own = _blocks(part) if part is best or part.tag in BLOCKS else []
-        long = part.tag == "p" and len("".join(own)) > 80 and _link_share(part) < 0.25
-        if part is best or long or part.points * (1 - _link_share(part)) >= least:
-            blocks += own
-    return "\n".join(blocks)
+    return "\n".join([*(t for part in reversed(before) for t in part), *_blocks(best), *(t for part in after for t in part)])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
