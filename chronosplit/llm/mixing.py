@@ -55,14 +55,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, by: str = "source", seed: int
     ``rates`` does not name, or names with a rate of 0, get no copies.  ``copy`` names a
     column to number the copies from 1; other columns are unchanged.
     """
-    drawn = cut_lineage(rates.where("rate > 0").select(
-        F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), "rates")
-    number = copy or "_copy"
+    drawn = cut_lineage(rates.where("rate > 0").select("source", poisson_steps(F.col("rate")).alias("steps")), "rates")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**53)) / float(2**53)
-    copies = F.size(F.filter("_steps", lambda p: p <= draw))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", number, F.monotonically_increasing_id())
-    return (docs.join(drawn, docs[by].eqNullSafe(drawn["_source"]))
-            .withColumn("_n", copies).where("_n > 0")
-            .withColumn(number, F.explode(F.sequence(F.lit(1), F.col("_n"))))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .select(*docs.columns, *([copy] if copy else [])))
+    # The whole row travels as one value, so that its columns may have any name.
+    rows = docs.drop(copy) if copy else docs
+    rows = rows.select(F.struct("*").alias("row"), F.col(by).alias("by"), "doc_id", draw.alias("draw"))
+    copies = F.size(F.filter("steps", lambda p: p <= F.col("draw")))
+    order = F.xxhash64(F.lit(seed + 1), "doc_id", "number", F.monotonically_increasing_id())
+    return (rows.join(drawn, rows["by"].eqNullSafe(drawn["source"]))
+            .withColumn("copies", copies).where("copies > 0")
+            .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("row", "number", order.alias("order")).repartition("order").sortWithinPartitions("order")
+            .select("row.*", *([F.col("number").alias(copy)] if copy else [])))
