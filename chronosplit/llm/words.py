@@ -48,25 +48,44 @@ def _hash_raw(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mixed((total[end] - total[start]) * down[start]), start
 
 
-def hash_texts(texts: list[str | None], lower: bool = False,
-               size: int = 2**18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """64-bit word hashes of some texts at a time, one after another, and each text's word count.
-
-    Words lie between ASCII white space; ``lower`` folds A-Z only; null has no words.
-    About ``size`` bytes, or one longer text, are hashed at a time.
-    """
+def _joined(texts: list[str | None], lower: bool, size: int) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Some texts at a time as one string of bytes, and where each of them ends."""
     part, held = [], 0
     for k, text in enumerate(texts):
         part.append((text or "").encode("utf-8", "surrogatepass"))
         held += len(part[-1]) + 1
         if held >= size or k + 1 == len(texts):
             raw = b" ".join(part)
-            hashes, start = _hash_raw(raw.lower() if lower else raw)
-            ends = np.cumsum([len(p) + 1 for p in part])
-            yield hashes, np.diff(np.searchsorted(start, ends), prepend=0)
+            yield raw.lower() if lower else raw, np.cumsum([len(p) + 1 for p in part])
             part, held = [], 0
 
 
+def hash_texts(texts: list[str | None], lower: bool = False,
+               size: int = 2**18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """64-bit word hashes of some texts at a time, one after another, and each text's word count.
+
+    Words lie between ASCII white space; ``lower`` folds A-Z only; null has no words.
+    About ``size`` bytes, or one longer text, are hashed at a time.
+    """
+    for raw, ends in _joined(texts, lower, size):
+        hashes, start = _hash_raw(raw)
+        yield hashes, np.diff(np.searchsorted(start, ends), prepend=0)
+
+
+def spell_texts(texts: list[str | None], bits: int, lower: bool = False,
+                size: int = 2**18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """As ``hash_texts``, with a key of ``bits`` bits from the first two and last two bytes of each word."""
+    for raw, ends in _joined(texts, lower, size):
+        hashes, start = _hash_raw(raw)
+        data = np.frombuffer(raw, np.uint8)
+        stop = np.flatnonzero(~_SPACE[data] & np.append(_SPACE[data[1:]], True)) if len(data) else start
+        spelled = np.zeros(len(start), np.uint64)
+        for at in (start, np.minimum(start + 1, stop), np.maximum(stop - 1, start), stop):
+            spelled = spelled << np.uint64(8) | data[at]
+        yield (hashes, (mixed(spelled * _STEP) >> np.uint64(64 - bits)).astype(np.int32),
+               np.diff(np.searchsorted(start, ends), prepend=0))
+
+
 def each_text(texts: list[str | None], lower: bool = False) -> Iterator[np.ndarray]:
     """The word hashes of every text."""
     for hashes, counts in hash_texts(texts, lower):
