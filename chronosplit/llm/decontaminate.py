@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronosplit.llm.tables import broadcast_within
+from chronosplit.llm.tables import broadcast_within, with_any_columns
 from chronosplit.session import cut_lineage
 
 WINDOW = 13
@@ -139,6 +139,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, percent: int = 5
                     _contaminated(F.col("n_words"), percent).alias("contaminated")))
 
 
+@with_any_columns("doc_id", "text")
 def decontaminate(docs: DataFrame, benchmark: DataFrame, percent: int = 5, spans: bool = False) -> DataFrame:
     """``docs`` without contaminated documents, or with only the hit words cut out of them.
 

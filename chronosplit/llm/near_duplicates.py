@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronosplit.llm.components import components
-from chronosplit.llm.tables import broadcast_within
+from chronosplit.llm.tables import broadcast_within, with_any_columns
 from chronosplit.llm.words import each_text, ngram_hashes
 from chronosplit.session import cut_lineage
 
@@ -242,6 +242,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+@with_any_columns("doc_id", "text")
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that of the smallest ``doc_id``.
 

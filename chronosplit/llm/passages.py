@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronosplit.llm.tables import broadcast_within
+from chronosplit.llm.tables import broadcast_within, with_any_columns
 from chronosplit.llm.words import byte_words, each_text, ngram_hashes
 from chronosplit.session import cut_lineage
 
@@ -111,6 +111,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
 
 
+@with_any_columns("doc_id", "text")
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` without the words of passages that occur earlier, as ``kept_text``.
 
@@ -119,8 +120,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     stay.  Null texts have no words, and texts shorter than a window stay whole.  Rows
     equal in id and text are one document and keep the same words.
     """
-    base = docs.drop("n_words", "n_removed", "kept_text")
-    keyed, here = base.withColumn("_key", F.xxhash64("text")), F.struct("doc_id")
+    keyed, here = docs.withColumn("_key", F.xxhash64("text")), F.struct("doc_id")
     equal = cut_lineage(keyed.groupBy("_key").agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
                         .where("_first <> _last").select(F.col("_key").alias("_equal"), "_first"), "copies")
     keyed = (keyed.join(broadcast_within(equal), F.col("_key") == F.col("_equal"), "left")
@@ -149,5 +149,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
             yield batch.drop(columns=["_key", "_copy", "starts"]).assign(n_words=counts, n_removed=removed, kept_text=kept)
 
-    schema = base.selectExpr("*", "0L n_words", "0L n_removed", "'' kept_text").schema
+    schema = docs.selectExpr("*", "0L n_words", "0L n_removed", "'' kept_text").schema
     return touched.unionByName(whole).mapInPandas(cut, schema)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from chronosplit.session import cut_lineage
 
 PROBES = 32
+WHOLE = 0.25
+"""Equal texts stay together up to this share of a shard."""
 LOWEST, HIGHEST = -2**63, 2**63 - 1
 
 
@@ -59,8 +61,8 @@ def byte_cuts(keys: DataFrame, shards: int, tolerance: float = 0.01) -> list[tup
     """The (group, row) key at which each shard but the first begins.
 
     ``keys`` has ``group_key``, ``row_key`` and ``size``.  Bytes before a cut differ
-    from the ideal by at most ``tolerance`` of a shard; a cut falls inside a group only
-    when the group itself is larger than that.
+    from the ideal by at most ``tolerance`` of a shard, or by half a group that spans the
+    ideal.  A cut falls inside a group only when the group outweighs ``WHOLE`` of a shard.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     if not total:
@@ -68,8 +70,9 @@ def byte_cuts(keys: DataFrame, shards: int, tolerance: float = 0.01) -> list[tup
     ideal = [total * k / shards for k in range(1, shards)]
     slack = tolerance * total / shards
     outer = _narrow(keys, "group_key", ideal, slack)
-    cuts = [(group, LOWEST) for group, _, _ in outer]
-    for group in {g for g, _, size in outer if size}:
+    cuts = [(group + (size > 0 and goal - before > size / 2), LOWEST)
+            for goal, (group, before, size) in zip(ideal, outer, strict=True)]
+    for group in {g for g, _, size in outer if size > WHOLE * total / shards}:
         within = [i for i, (g, _, size) in enumerate(outer) if g == group and size]
         inner = _narrow(keys.where(F.col("group_key") == group), "row_key",
                         [ideal[i] - outer[i][1] for i in within], slack)
@@ -95,7 +98,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = 0.01) ->
 
     The rows are exchanged once, by shard and a slice of the shard's keys, and lie in
     key order within a partition.  Equal texts lie in one shard unless they outweigh
-    the tolerance; null texts count one byte.  Columns are unchanged.
+    a quarter of it; null texts count one byte.  Columns are unchanged.
     """
     keyed = docs.select(F.struct(*docs.columns).alias("row"),
                         *[F.col(c) for c in ("doc_id", "text")])
