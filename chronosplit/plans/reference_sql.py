@@ -915,3 +915,15 @@ filled AS (
        AND b.entered <= a.entered AND a.entered < b.gone GROUP BY ALL)
 SELECT race_id, event_id, split, max(runners) AS peak_runners, arg_max(moment, row(runners, -epoch_us(moment))) AS peak_at
 FROM filled GROUP BY ALL"""
+
+RUNNER_OVERTAKES = "WITH" + _CURRENT + """,
+course AS (SELECT *, lead(split) OVER (PARTITION BY event_id ORDER BY position) AS to_split
+           FROM (SELECT DISTINCT event_id, split, position FROM course_points)),
+sec AS (SELECT a.athlete_id, a.race_id, a.event_id, a.split AS from_split, c.to_split, a.rawTime AS s, b.rawTime AS e
+        FROM cur a JOIN course c USING (event_id, split)
+        JOIN cur b ON b.athlete_id = a.athlete_id AND b.race_id = a.race_id AND b.event_id = a.event_id AND b.split = c.to_split
+        WHERE a.rawTime IS NOT NULL AND b.rawTime IS NOT NULL)
+SELECT a.athlete_id, a.race_id, a.event_id, a.from_split, a.to_split,
+       count(*) FILTER (WHERE a.s > b.s AND a.e < b.e) AS overtook,
+       count(*) FILTER (WHERE a.s < b.s AND a.e > b.e) AS overtaken_by
+FROM sec a JOIN sec b USING (race_id, event_id, from_split, to_split) GROUP BY ALL"""
