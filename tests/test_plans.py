@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from chronosplit.config import MODEL_SPLITS
 from chronosplit.operators import knn
 from chronosplit.operators.segments import segment_times
@@ -59,3 +61,18 @@ def test_neighbour_search_skips_most_donors(spark):
     blocks = knn.candidate_blocks(donors, receivers, 15)
     compared = blocks.join(donors.groupBy("block").count(), "block").agg({"count": "sum"}).first()[0]
     assert 0 < compared < 0.25 * 30_000 * 300
+
+
+def test_neighbour_search_keeps_few_pairs_of_those_compared(spark):
+    """Made-up times: donors beyond the reach of a cell leave the join, also where one checkpoint is all it has."""
+    values = [f"0.95 * pace + 0.3 * randn({k}) `{s}`" for k, s in enumerate(MODEL_SPLITS, 2)]
+    rows = cut_lineage(spark.range(20_000).selectExpr("id", "randn(1) pace").selectExpr(
+        "string(id) athlete_id", "'r' race_id", "'e' event_id", "id % 100 = 0 stopped", *values), "rows")
+    for s in MODEL_SPLITS[1:]:
+        rows = rows.withColumn(s, F.when(~F.col("stopped"), F.col(s)))
+    cells = rows.where("stopped").selectExpr("athlete_id", "race_id", "event_id", "'Meta' split")
+    receivers, donors = knn._receivers(rows, cells, "race_id", MODEL_SPLITS), knn.donor_blocks(rows)
+    near = knn.candidate_blocks(donors, receivers, 15)
+    kept = knn._donors_in_reach(donors, near, "race_id", MODEL_SPLITS).groupBy("cell").count()
+    assert kept.count() == 200 and kept.agg({"count": "min"}).first()[0] >= 15
+    assert kept.agg({"count": "avg"}).first()[0] < 40
