@@ -23,6 +23,9 @@ from chronosplit.session import cut_lineage
 
 PATH_SCHEMA = "race_key string, kind string, path string, value_type string, value string"
 
+# Values that a task gathers before it hands them to Spark, give or take one document.
+ROWS_AT_ONCE = 20_000
+
 
 def path_walker():
     """Build the batch function that walks documents.
@@ -47,16 +50,21 @@ def path_walker():
                         else "number" if isinstance(value, (int, float)) else "string")
                 yield path, kind, json.dumps(value, ensure_ascii=False)
 
+    at_once, columns = ROWS_AT_ONCE, ["race_key", "kind", "path", "value_type", "value"]
+
     def walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for rk, kind, body in zip(pdf["race_key"], pdf["kind"], pdf["body"]):
+                if len(rows) >= at_once:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 try:
                     doc = json.loads(body)
                 except (TypeError, ValueError):
                     continue
                 rows.extend((rk, kind, *found) for found in walk(doc))
-            yield pd.DataFrame(rows, columns=["race_key", "kind", "path", "value_type", "value"])
+            yield pd.DataFrame(rows, columns=columns)
 
     return walk_batches
 

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -271,6 +272,12 @@ def test_audit_pairs(spark):
     assert (out["c"].rows_compared, out["c"].all_equal, out["c"].mean_abs_diff) == (0, True, None)
 
 
+def test_walked_values_leave_the_task_in_small_parts():
+    docs = pd.DataFrame({"race_key": "r", "kind": "athletes", "body": ["[1, 2, 3, 4]"] * 10_000})
+    parts = [len(part) for part in profile.path_walker()(iter([docs]))]
+    assert sum(parts) == 50_000 and max(parts) < 25_000
+
+
 def _profile(spark, bodies, max_unique=0):
     docs = spark.createDataFrame([("r.b0.athletes.json", b) for b in bodies], "file_name string, body string")
     prof = profile.structure_profile(profile.structure_paths(docs), ["kind"], max_unique)
