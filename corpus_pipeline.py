@@ -1,8 +1,9 @@
 """From raw documents to training shards.
 
 Each stage takes (spark, docs, tables_dir) with ``docs`` the result of the stage before,
-and returns a table with the columns of ``documents``.  ``run`` applies them in order and
-saves every result as Parquet, so that a stage starts from a finished table.
+and returns a table with the columns of ``documents``; the last one adds ``shard``.
+``run`` applies them in order and saves every result as Parquet, so that a stage starts
+from a finished table.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents laid out in eight shards of near-equal bytes."""
+    """The documents laid out in eight shards of near-equal bytes, each with its ``shard``."""
     return shard_by_bytes(docs, 8)
 
 
