@@ -76,3 +76,36 @@ def test_neighbour_search_keeps_few_pairs_of_those_compared(spark):
     kept = knn._donors_in_reach(donors, near, "race_id", MODEL_SPLITS).groupBy("cell").count()
     assert kept.count() == 200 and kept.agg({"count": "min"}).first()[0] >= 15
     assert kept.agg({"count": "avg"}).first()[0] < 40
+
+
+def test_neighbour_search_compares_rows_that_stopped_early_with_few_donors(spark):
+    """Made-up times: rows with one value meet blocks of donors that are alike at that checkpoint."""
+    values = [f"0.95 * pace + 0.3 * randn({k}) `{s}`" for k, s in enumerate(MODEL_SPLITS, 2)]
+    rows = cut_lineage(spark.range(60_000).selectExpr("id", "randn(1) pace").selectExpr(
+        "string(id) athlete_id", "'r' race_id", "'e' event_id", "id % 100 = 0 stopped", *values), "rows")
+    for s in MODEL_SPLITS[1:]:
+        rows = rows.withColumn(s, F.when(~F.col("stopped"), F.col(s)))
+    cells = rows.where("stopped").selectExpr("athlete_id", "race_id", "event_id", "'Meta' split")
+    receivers = knn._receivers(rows, cells, "race_id", MODEL_SPLITS)
+    assert knn.short_views(receivers) == (1,)
+    donors = knn.donor_blocks(rows, views=knn.short_views(receivers))
+    blocks = knn.candidate_blocks(donors, receivers, 15)
+    compared = blocks.join(donors.groupBy("block").count(), "block").agg({"count": "sum"}).first()[0]
+    assert 600 * 15 < compared < 0.02 * 60_000 * 600
+
+
+def test_loop_over_pairs_is_short_enough_to_be_compiled(spark):
+    """Java leaves methods of 8,000 bytes or more uncompiled, which makes each pair many times slower."""
+    rows = cut_lineage(spark.range(2000).selectExpr(
+        "string(id) athlete_id", "'r' race_id", "'e' event_id", *[f"randn({k}) `{s}`" for k, s in enumerate(MODEL_SPLITS)]), "rows")
+    cells = rows.where("athlete_id % 100 = 0").selectExpr("athlete_id", "race_id", "event_id", "'10K' split")
+    receivers, donors = knn._receivers(rows, cells, "race_id", MODEL_SPLITS), cut_lineage(knn.donor_blocks(rows), "donors")
+    near = cut_lineage(knn.candidate_blocks(donors, receivers, 15), "near")
+    pairs = knn._others(knn._donors_in_reach(donors, near, "race_id", MODEL_SPLITS)).hint("merge")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(pairs._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize: ?(\d+)", code)]
+    assert sizes and max(sizes) < 8000, sizes
