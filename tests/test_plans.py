@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chronosplit.config import MODEL_SPLITS
 from chronosplit.operators import knn
-from chronosplit.operators.segments import segment_times
-from chronosplit.plans import imputation
+from chronosplit.operators.segments import segment_times, with_segments
+from chronosplit.plans import imputation, official
 from chronosplit.session import cut_lineage
 from chronosplit.sources.tables import Tables
 from tests.conftest import data_dir
@@ -30,6 +30,14 @@ def test_segments_shuffle_once_and_prune_columns(spark):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_official_checkpoints_shuffle_readings_once(spark):
+    """By runner and race: corrections, replaced participations and segments all use that partitioning."""
+    t = Tables(spark, data_dir("sf0.01"))
+    plan = _plan(with_segments(official.official_tables(t, t.checkpoint_times)[1]))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert "athlete_id, race_id" in keys and not any(k.startswith("athlete_id, race_id, event_id") for k in keys), keys
+
+
 def test_neighbour_search_is_an_equi_join_with_a_group_limit(spark):
     md = imputation.build_model_data(spark, data_dir("sf0.01"))
     m = imputation.hide_cells(md)
