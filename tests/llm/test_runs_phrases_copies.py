@@ -6,8 +6,10 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
+from chronosplit.llm import phrases
 from chronosplit.llm.exact_duplicates import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from chronosplit.llm.periodic_runs import find_runs, periodic_runs
 from chronosplit.llm.phrases import COLLOCATIONS_SQL, collocations, phrase_counts
@@ -102,3 +104,15 @@ def test_copies_of_odd_documents(spark):
         kept = sorted((r["doc_id"] or 0, r["text"] or "") for r in left.where("doc_id < 2000 or doc_id is null").collect())
         assert kept == [(0, "b"), (7, "c"), (8, "B"), (9, "b "), (299, "often"), (1001, "")]
     assert exact_duplicates(rows.limit(0)).count() == 0 and drop_exact_duplicates(rows.limit(0)).count() == 0
+
+
+def test_a_task_hands_on_each_phrase_once(monkeypatch):
+    """However many chunks its texts are cut into, as long as the phrases are few enough to hold."""
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 4)
+    batch = pd.DataFrame({"lang": ["en", "de", "en", "en"], "text": ["a b", "a", "a b", "b. a b"]})
+    expected = {("en", "", 0): 7, ("en", "a", 1): 3, ("en", "b", 1): 4, ("en", "a b", 2): 3, ("de", "", 0): 1, ("de", "a", 1): 1}
+    for held, repeats in ((2**18, False), (1, True)):
+        monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+        rows = pd.concat(phrases._count_phrases(2, [])(iter([batch])))
+        assert rows.duplicated(["lang", "phrase"]).any() == repeats
+        assert rows.groupby(["lang", "phrase", "words"])["n"].sum().to_dict() == expected
